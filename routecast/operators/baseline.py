@@ -18,6 +18,8 @@ of the route-day totals by route gives every statistic.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,26 +37,34 @@ def _weekday_day_count(weekday: int):
     return F.greatest(F.floor((F.col(DAYS) - lead + F.lit(6)) / F.lit(7)), F.lit(0)).cast("int")
 
 
-def route_statistics(totals: DataFrame, bounds: DataFrame, recent_days: int = RECENT_DAYS) -> DataFrame:
+def route_statistics(
+    totals: DataFrame, bounds: DataFrame, recent_days: int = RECENT_DAYS, by: Sequence[str] = ()
+) -> DataFrame:
     """Per route: overall, recent, level, weekday means and factors (Monday first).
 
-    Output columns: origin, destination, total, overall, recent, level,
-    weekday_sums (7), weekday_days (7), weekday_means (7), factors (7).
+    ``bounds`` is the one-row date bounds of the history. With ``by`` it holds
+    one row per value of those keys (for example one calendar per backtest
+    cutoff), and each route's rows are laid over every calendar, keeping only
+    the days up to its last day.
+
+    Output columns: *by, origin, destination, total, overall, recent,
+    weekday_sums (7), weekday_days (7), weekday_means (7), level, factors (7).
     """
     dated = F.col(DAY).isNotNull()
     k = F.least(F.lit(recent_days), F.col(DAYS))
     in_recent = dated & (F.col(DAY) > F.date_sub(F.col(LAST_DAY), k))
     weekday = day_of_week(F.col(DAY))
-    sums = (
-        with_bounds(totals, bounds)
-        .groupBy(*ROUTE)
-        .agg(
-            F.sum(F.when(dated, F.col(DEMAND))).alias("total"),
-            F.sum(F.when(in_recent, F.col(DEMAND))).alias("recent_sum"),
-            *[F.sum(F.when(dated & (weekday == w), F.col(DEMAND))).alias(f"_w{w}") for w in WEEKDAYS],
-        )
+    rows = with_bounds(totals, bounds)
+    if by:
+        rows = rows.where(dated & (F.col(DAY) <= F.col(LAST_DAY)))
+    sums = rows.groupBy(*by, *ROUTE).agg(
+        F.sum(F.when(dated, F.col(DEMAND))).alias("total"),
+        F.sum(F.when(in_recent, F.col(DEMAND))).alias("recent_sum"),
+        *[F.sum(F.when(dated & (weekday == w), F.col(DEMAND))).alias(f"_w{w}") for w in WEEKDAYS],
     )
-    stats = with_bounds(sums, bounds).select(
+    joined = sums.join(F.broadcast(bounds), list(by)) if by else with_bounds(sums, bounds)
+    stats = joined.select(
+        *by,
         *ROUTE,
         F.coalesce(F.col("total"), F.lit(0.0)).alias("total"),
         (F.coalesce(F.col("total"), F.lit(0.0)) / F.col(DAYS)).alias("overall"),
@@ -108,11 +118,19 @@ def weekday_factors(stats: DataFrame) -> DataFrame:
     )
 
 
-def seasonal_forecast(stats: DataFrame, horizon_days: DataFrame) -> DataFrame:
-    """Apply level times weekday factor to each route on each horizon day."""
-    grid = forecast_grid(stats.select(*ROUTE, "level", "factors"), horizon_days)
+def seasonal_forecast(stats: DataFrame, horizon_days: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Apply level times weekday factor to each route on each horizon day.
+
+    The horizon is a short list of days (per ``by`` key when given), broadcast
+    to the route statistics.
+    """
+    cols = [*by, *ROUTE, "level", "factors"]
+    if by:
+        grid = stats.select(*cols).join(F.broadcast(horizon_days.select(*by, DAY)), list(by))
+    else:
+        grid = forecast_grid(stats.select(*cols), horizon_days)
     factor = F.element_at(F.col("factors"), day_of_week(F.col(DAY)) + 1)
-    return grid.select(*ROUTE, DAY, seasonal_value(F.col("level"), factor).alias(FORECAST))
+    return grid.select(*by, *ROUTE, DAY, seasonal_value(F.col("level"), factor).alias(FORECAST))
 
 
 def baseline_forecast(
@@ -121,3 +139,33 @@ def baseline_forecast(
     """Baseline forecast rows (origin, destination, day, forecast) for ``horizon`` days."""
     stats = route_statistics(totals, bounds, recent_days)
     return seasonal_forecast(stats, horizon_calendar(bounds, horizon))
+
+
+def backtest_cutoffs(bounds: DataFrame, folds: int = 8, step_days: int = 7) -> DataFrame:
+    """Calendars ending at last - step_days * j for j = 1..folds: (cutoff, first_day, last_day, days)."""
+    spark = bounds.sparkSession
+    folds_df = spark.range(1, folds + 1, numPartitions=1).select(F.col("id").cast("int").alias("fold"))
+    cut = F.date_sub(F.col(LAST_DAY), F.col("fold") * step_days)
+    return folds_df.crossJoin(F.broadcast(bounds)).select(
+        cut.alias("cutoff"),
+        F.col(FIRST_DAY),
+        cut.alias(LAST_DAY),
+        (F.datediff(cut, F.col(FIRST_DAY)) + 1).cast("int").alias(DAYS),
+    ).where(F.col(DAYS) > 0)
+
+
+def backtest_forecast(
+    totals: DataFrame, bounds: DataFrame, folds: int = 8, horizon: int = 7, recent_days: int = RECENT_DAYS
+) -> DataFrame:
+    """Baseline forecasts from every cutoff at once: (cutoff, origin, destination, day, forecast).
+
+    Each cutoff sees only rows dated on or before it, its own calendar from
+    the first history day to the cutoff, and the routes seen by then.
+    """
+    cutoffs = backtest_cutoffs(bounds, folds, horizon)
+    stats = route_statistics(totals, cutoffs, recent_days, by=("cutoff",))
+    steps = cutoffs.sparkSession.range(1, horizon + 1, numPartitions=1).select(F.col("id").cast("int").alias("step"))
+    days = steps.crossJoin(F.broadcast(cutoffs.select("cutoff"))).select(
+        "cutoff", F.date_add(F.col("cutoff"), F.col("step")).alias(DAY)
+    )
+    return seasonal_forecast(stats, days, by=("cutoff",))

@@ -14,16 +14,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from routecast.columns import DAY, DEMAND, FORECAST, ROUTE
+from routecast.operators import additive, metrics, panel, quality, recursive
 from routecast.operators import baseline as base
-from routecast.operators import panel
-from routecast.sources.history import load_history
-from routecast.sources.storage import output_path, table_path, write_and_read
+from routecast.operators import features as feat
+from routecast.operators import model as mdl
+from routecast.sources.history import clean_history, load_history, read_table
+from routecast.sources.storage import (
+    lineage_cut,
+    output_path,
+    shared_dir,
+    table_path,
+    write_and_read,
+    write_table,
+)
+from routecast.streaming import ingest
 
 HISTORY = "desi_records"
 ACTUALS = "desi_actuals"
 HUBS = "transfer_hubs"
 
 BASELINE_HORIZON = 31
+BOOSTED_HORIZON = 30
+# 28 warm-up days, at least one training day and the 7-day holdout.
+MIN_BOOSTED_DAYS = 36
 TARGET_WEEK = ("2026-05-11", "2026-05-17")
 
 
@@ -183,9 +196,279 @@ def origin_hub_forecast_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def baseline_forecast_deduplicated(spark: SparkSession, data_dir: str) -> DataFrame:
     """The baseline forecast after keeping one row per exported record."""
-    from routecast.operators.quality import one_row_per_record
-    from routecast.sources.history import clean_history, read_table
-
-    raw = one_row_per_record(read_table(spark, table_path(data_dir, HISTORY)))
+    raw = quality.one_row_per_record(_raw(spark, data_dir))
     totals = panel.route_day_totals(clean_history(raw))
     return base.baseline_forecast(totals, panel.date_bounds(totals), BASELINE_HORIZON)
+
+
+# ---------------------------------------------------------------- data quality
+
+
+def _raw(spark: SparkSession, data_dir: str, table: str = HISTORY) -> DataFrame:
+    return read_table(spark, table_path(data_dir, table))
+
+
+def history_quality_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of each kind of defect in the raw history."""
+    return quality.quality_counts(_raw(spark, data_dir))
+
+
+def history_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Defective records with their reason, published apart from the clean history."""
+    return write_and_read(
+        quality.quarantine(_raw(spark, data_dir)), output_path(spark, "history_quarantine", data_dir)
+    )
+
+
+def duplicate_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records exported more than once, with their number of copies."""
+    return quality.duplicate_records(_raw(spark, data_dir))
+
+
+def hub_directory_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned hub texts that match no hub name or code of the master data."""
+    return quality.unknown_hubs(_raw(spark, data_dir), _raw(spark, data_dir, HUBS))
+
+
+def hub_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw hub spelling with its cleaned text, master hub and use count."""
+    return quality.hub_name_variants(_raw(spark, data_dir), _raw(spark, data_dir, HUBS))
+
+
+# ---------------------------------------------------------------- features
+
+
+def _panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    return panel.dense_panel(_series(spark, data_dir))
+
+
+def lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Demand 7, 14, 21 and 28 days earlier on every dense route-day."""
+    return feat.lag_features(_panel(spark, data_dir))
+
+
+def rolling_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean demand of the previous 7 and 14 days on every dense route-day."""
+    return feat.rolling_means(_panel(spark, data_dir))
+
+
+def previous_day_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Demand of the previous day on every dense route-day."""
+    return feat.previous_day_lag(_panel(spark, data_dir))
+
+
+def rolling_std(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sample standard deviation of the previous 7 days on every dense route-day."""
+    return feat.rolling_std(_panel(spark, data_dir), 7)
+
+
+def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calendar features of every history day."""
+    return feat.calendar_features(history_calendar(spark, data_dir))
+
+
+def horizon_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calendar features of the 30 days after the history."""
+    return feat.calendar_features(panel.horizon_calendar(date_bounds(spark, data_dir), BOOSTED_HORIZON))
+
+
+def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The model table: dense demand with its 14 features, warm-up days removed."""
+    return feat.feature_table(_panel(spark, data_dir))
+
+
+def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each model row labelled 'train' or 'validate' (the last seven days)."""
+    totals, bounds = _totals_and_bounds(spark, data_dir)
+    table = feat.feature_table(panel.dense_panel(panel.route_series(totals, bounds)))
+    return feat.holdout_split(table, bounds).select(*ROUTE, DAY, "split")
+
+
+def next_step_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lag and rolling-mean inputs of every route's first forecast day."""
+    return feat.next_step_features(feat.recursion_state(_series(spark, data_dir)))
+
+
+def seasonal_naive_recursive_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recursive 30-day forecast predicting each day by the same weekday last week."""
+    state = feat.recursion_state(_series(spark, data_dir))
+    return recursive.recursive_forecast(state, recursive.same_weekday_last_week, BOOSTED_HORIZON).select(
+        *ROUTE, DAY, "step", FORECAST
+    )
+
+
+def holdout_naive_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Holdout error of the same-weekday-last-week predictor."""
+    totals, bounds = _totals_and_bounds(spark, data_dir)
+    table = feat.holdout_split(feat.feature_table(panel.dense_panel(panel.route_series(totals, bounds))), bounds)
+    held = table.where(F.col("split") == "validate")
+    return metrics.error_summary(
+        held, DEMAND, "lag_7", count_name="rows", nonzero_name="nonzero_rows"
+    ).select("rows", "nonzero_rows", "mae", "rmse", "mape", "meets_target")
+
+
+# ---------------------------------------------------------------- accuracy against actuals
+
+
+def _actual_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    actual_totals = panel.route_day_totals(load_history(spark, table_path(data_dir, ACTUALS)))
+    return panel.daily_demand(actual_totals).select(*ROUTE, DAY, F.col(DEMAND).alias("actual"))
+
+
+def with_actuals(forecast: DataFrame, actual_daily: DataFrame) -> DataFrame:
+    """Forecast rows with the demand that followed (0 where nothing shipped)."""
+    return forecast.join(actual_daily, [*ROUTE, DAY], "left").withColumn(
+        "actual", F.coalesce(F.col("actual"), F.lit(0.0))
+    )
+
+
+def baseline_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pooled error of the 31-day baseline forecast against the demand that followed."""
+    scored = with_actuals(compute_baseline_forecast(spark, data_dir), _actual_daily(spark, data_dir))
+    return metrics.accuracy_row(scored, "actual", FORECAST)
+
+
+def baseline_route_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-route error of the baseline forecast against the demand that followed."""
+    scored = with_actuals(compute_baseline_forecast(spark, data_dir), _actual_daily(spark, data_dir))
+    summary = metrics.error_summary(scored, "actual", FORECAST, group_by=ROUTE, nonzero_name="nonzero_days")
+    return summary.select(
+        *ROUTE,
+        F.col("predicted_total").alias("forecast_total"),
+        "actual_total",
+        "mae",
+        "mape",
+        "nonzero_days",
+    )
+
+
+def baseline_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rolling-origin backtest of the baseline over the last eight weeks of history."""
+    totals, bounds = _totals_and_bounds(spark, data_dir)
+    forecast = base.backtest_forecast(totals, bounds, folds=8, horizon=7)
+    actual = panel.daily_demand(totals).select(*ROUTE, DAY, F.col(DEMAND).alias("actual"))
+    scored = with_actuals(forecast, actual)
+    return metrics.error_summary(scored, "actual", FORECAST, group_by=("cutoff",)).select(
+        "cutoff", "pairs", "mae", "rmse", "mape"
+    )
+
+
+def additive_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-route additive forecast (trend, weekly, yearly, holiday) 31 days ahead."""
+    totals, bounds = _totals_and_bounds(spark, data_dir)
+    return additive.additive_forecast(panel.route_series(totals, bounds), bounds, BASELINE_HORIZON)
+
+
+# ---------------------------------------------------------------- boosted model
+
+
+class BoostedRun:
+    """The shared parts of the boosted-model jobs over one data folder.
+
+    The route series are checkpointed once (they feed the feature table and
+    the recursion state), and the model is fitted once per distinct training
+    set and kept in the shared model store.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, trees: int = mdl.TREES):
+        self.spark = spark
+        totals, bounds = _totals_and_bounds(spark, data_dir)
+        days = bounds.first()[panel.DAYS]
+        if days is None or days < MIN_BOOSTED_DAYS:
+            raise ValueError(
+                f"the boosted forecast needs at least {MIN_BOOSTED_DAYS} history days "
+                f"(28 warm-up days, training days and a 7-day holdout); got {days}"
+            )
+        self.bounds = bounds
+        self.series = lineage_cut(panel.route_series(totals, bounds))
+        self.table = feat.holdout_split(feat.feature_table(panel.dense_panel(self.series)), bounds)
+        train = self.table.where(F.col("split") == "train")
+        self.model = mdl.fit_or_load(train, f"{shared_dir(spark)}/models", trees=trees)
+
+    def holdout_scores(self) -> DataFrame:
+        held = self.table.where(F.col("split") == "validate")
+        scored = self.model.transform(held)
+        return metrics.error_summary(scored, DEMAND, mdl.PREDICTION, count_name="validation_rows").select(
+            "validation_rows", "mae", "mape"
+        )
+
+    def forecast(self, horizon: int = BOOSTED_HORIZON) -> DataFrame:
+        state = feat.recursion_state(self.series)
+        return recursive.recursive_forecast(state, mdl.model_scorer(self.model), horizon).select(
+            *ROUTE, DAY, FORECAST
+        )
+
+    def importance(self) -> DataFrame:
+        return mdl.feature_importance(self.spark, self.model)
+
+
+def boosted_holdout_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """MAE and MAPE of the boosted model on the last seven feature days."""
+    return BoostedRun(spark, data_dir).holdout_scores()
+
+
+def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Relative split-gain weight of each of the 14 model features."""
+    return BoostedRun(spark, data_dir).importance()
+
+
+def compute_boosted_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 30-day boosted forecast, unwritten; scores the holdout first."""
+    run = BoostedRun(spark, data_dir)
+    scores = run.holdout_scores().first()
+    write_table(
+        spark.createDataFrame([tuple(scores)], run.holdout_scores().schema),
+        output_path(spark, "boosted_holdout_scores", data_dir),
+    )
+    return run.forecast()
+
+
+def boosted_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the 30-day boosted forecast, ordered by origin, destination, day."""
+    order = [*ROUTE, DAY]
+    forecast = compute_boosted_forecast(spark, data_dir).orderBy(*order)
+    return write_and_read(forecast, output_path(spark, "boosted_forecast", data_dir), order_by=order)
+
+
+def boosted_target_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The boosted forecast for the planning week 11-17 May 2026."""
+    first, last = TARGET_WEEK
+    return compute_boosted_forecast(spark, data_dir).where(
+        F.col(DAY).between(F.lit(first).cast("date"), F.lit(last).cast("date"))
+    )
+
+
+def boosted_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pooled error of the 30-day boosted forecast against the demand that followed."""
+    scored = with_actuals(compute_boosted_forecast(spark, data_dir), _actual_daily(spark, data_dir))
+    return metrics.accuracy_row(scored, "actual", FORECAST)
+
+
+def method_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Baseline, boosted and actual demand side by side for the 30 shared days."""
+    boosted = compute_boosted_forecast(spark, data_dir).withColumnRenamed(FORECAST, "boosted")
+    baseline = compute_baseline_forecast(spark, data_dir).withColumnRenamed(FORECAST, "baseline")
+    both = baseline.join(boosted, [*ROUTE, DAY], "inner")
+    return with_actuals(both, _actual_daily(spark, data_dir)).select(*ROUTE, DAY, "baseline", "boosted", "actual")
+
+
+# ---------------------------------------------------------------- streaming
+
+
+def history_load_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the raw history into the clean history and quarantine tables.
+
+    Progress is kept under the shared folder, so running the job again over
+    the same source resumes and appends nothing twice.
+    """
+    root = output_path(spark, "history_load_stream", data_dir)
+    clean, held = f"{root}/clean_history", f"{root}/quarantine"
+    ingest.ingest_history(spark, table_path(data_dir, HISTORY), clean, held, f"{root}/checkpoints")
+    return spark.read.parquet(clean)
+
+
+def daily_demand_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Route-day totals kept continuously from the streamed history."""
+    root = output_path(spark, "daily_demand_stream", data_dir)
+    ingest.maintain_daily_totals(spark, table_path(data_dir, HISTORY), f"{root}/totals", f"{root}/checkpoint")
+    return ingest.read_daily_totals(spark, f"{root}/totals")

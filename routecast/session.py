@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import os
+import tempfile
+import zipfile
+
 from pyspark.sql import SparkSession
 
 
@@ -39,4 +43,31 @@ def build_session(
         "spark.checkpoint.dir", None
     ):
         spark.sparkContext.setCheckpointDir(checkpoint_dir)
+    ship_library(spark)
     return spark
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Make this package importable in the session's Python workers.
+
+    The package is zipped once per Spark application and added with
+    ``addPyFile``, the same mechanism as ``--py-files``, so executors on other
+    machines receive it from the driver.
+    """
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    archive_dir = tempfile.mkdtemp(prefix="routecast-lib-")
+    archive = os.path.join(archive_dir, "routecast.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith((".py", ".sql")):
+                    path = os.path.join(root, name)
+                    zf.write(path, os.path.relpath(path, os.path.dirname(package_dir)))
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(app)

@@ -3,7 +3,7 @@
 Everything goes under one shared folder that every executor can reach. The
 folder is taken from the session: the ``routecast.output.dir`` setting when
 present, else the cluster's checkpoint folder (``spark.checkpoint.dir`` or the
-one set with ``SparkContext.setCheckpointDir``).
+one set with ``SparkContext.setCheckpointDir``), else the SQL warehouse.
 """
 
 from __future__ import annotations
@@ -32,7 +32,7 @@ def shared_dir(spark: SparkSession) -> str:
     configured = spark.conf.get(OUTPUT_SETTING, None)
     if configured:
         return configured.rstrip("/")
-    base = checkpoint_dir(spark)
+    base = checkpoint_dir(spark) or spark.conf.get("spark.sql.warehouse.dir", None)
     if not base:
         raise RuntimeError(
             f"no shared folder: set {OUTPUT_SETTING} or spark.checkpoint.dir on the session"
@@ -85,6 +85,8 @@ def write_and_read(df: DataFrame, path: str, fmt: str = "parquet", order_by=None
 
 def lineage_cut(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the reliable checkpoint folder and drop its lineage."""
-    if checkpoint_dir(df.sparkSession) is None:
-        raise RuntimeError("set spark.checkpoint.dir on the session to checkpoint")
+    spark = df.sparkSession
+    if checkpoint_dir(spark) is None:
+        # No folder named by the cluster: use one inside the shared output folder.
+        spark.sparkContext.setCheckpointDir(f"{shared_dir(spark)}/checkpoints")
     return df.checkpoint(eager=True)
