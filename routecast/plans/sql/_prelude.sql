@@ -12,7 +12,7 @@ clean_history AS (
            trim(CAST(r.destination_hub AS VARCHAR), ws.chars) AS destination,
            CAST(r.ship_date AS DATE) AS day,
            CASE WHEN regexp_full_match(r.total_desi, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')
-                THEN CAST(r.total_desi AS DOUBLE) ELSE 0.0 END AS demand
+                THEN TRY_CAST(r.total_desi AS DOUBLE) ELSE 0.0 END AS demand
     FROM desi_records r, ws
     WHERE r.origin_hub IS NOT NULL AND r.destination_hub IS NOT NULL
 ),
@@ -21,7 +21,7 @@ clean_actuals AS (
            trim(CAST(r.destination_hub AS VARCHAR), ws.chars) AS destination,
            CAST(r.ship_date AS DATE) AS day,
            CASE WHEN regexp_full_match(r.total_desi, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')
-                THEN CAST(r.total_desi AS DOUBLE) ELSE 0.0 END AS demand
+                THEN TRY_CAST(r.total_desi AS DOUBLE) ELSE 0.0 END AS demand
     FROM desi_actuals r, ws
     WHERE r.origin_hub IS NOT NULL AND r.destination_hub IS NOT NULL
 ),
