@@ -46,7 +46,13 @@ def history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return panel.route_day_totals(history(spark, data_dir))
+    """Route-day totals, materialised once in the shared checkpoint folder.
+
+    The raw history is scanned a single time; the date bounds, route
+    statistics and series all read the small materialised totals instead of
+    rescanning the raw table for each branch of the plan.
+    """
+    return lineage_cut(panel.route_day_totals(history(spark, data_dir)))
 
 
 def _totals_and_bounds(spark: SparkSession, data_dir: str):

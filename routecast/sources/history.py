@@ -66,14 +66,15 @@ def _day_column(df: DataFrame, fmt: str | None):
 
 def clean_history(raw: DataFrame, date_format: str | None = None) -> DataFrame:
     """Bind, type and clean raw history into (origin, destination, day, demand)."""
-    bound = bind_columns(raw)
+    # Dropping missing hubs on the raw columns lets the scan push the test down.
+    bound = bind_columns(raw).where(F.col(ORIGIN).isNotNull() & F.col(DESTINATION).isNotNull())
     demand_type = bound.schema[DEMAND].dataType
     return bound.select(
         strip_outer_whitespace(F.col(ORIGIN)).alias(ORIGIN),
         strip_outer_whitespace(F.col(DESTINATION)).alias(DESTINATION),
         _day_column(bound, date_format).alias(DAY),
         parse_demand(F.col(DEMAND), demand_type).alias(DEMAND),
-    ).where(F.col(ORIGIN).isNotNull() & F.col(DESTINATION).isNotNull())
+    )
 
 
 def load_history(spark: SparkSession, path: str, fmt: str = "parquet", **options) -> DataFrame:
