@@ -134,7 +134,11 @@ def next_step_columns(lags: Sequence[int] = LAG_DAYS, windows: Sequence[int] = R
     it holds fewer than k values; rolling_mean_k is the mean of the last
     min(k, n) values.
     """
-    tail, total, n = F.col("tail"), F.col("total"), F.col("n")
+    return step_feature_columns(F.col("tail"), F.col("total"), F.col("n"), lags, windows)
+
+
+def step_feature_columns(tail, total, n, lags: Sequence[int] = LAG_DAYS, windows: Sequence[int] = ROLLING_DAYS) -> dict:
+    """:func:`next_step_columns` over any tail, total and count expressions."""
     cols = {}
     for k in lags:
         cols[f"lag_{k}"] = F.when(n >= k, F.try_element_at(tail, F.lit(-k))).otherwise(total / n)

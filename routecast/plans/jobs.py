@@ -298,7 +298,7 @@ def next_step_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def seasonal_naive_recursive_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recursive 30-day forecast predicting each day by the same weekday last week."""
     state = feat.recursion_state(_series(spark, data_dir))
-    return recursive.recursive_forecast(state, recursive.same_weekday_last_week, BOOSTED_HORIZON).select(
+    return recursive.recursive_formula_forecast(state, recursive.lag_7_predictor, BOOSTED_HORIZON).select(
         *ROUTE, DAY, "step", FORECAST
     )
 

@@ -181,3 +181,18 @@ def test_calendar_flags(spark):
         for r in feat.calendar_features(days).collect()
     }
     assert got == {c[0]: tuple(c[1:]) for c in CALENDAR_CASES}
+
+
+def test_formula_recursion_equals_step_by_step_recursion(spark):
+    values = [(i * 13) % 17 for i in range(45)]
+    rows = _series_rows(values) + _series_rows(list(reversed(values)), route=("B", "A"))
+    totals = panel.route_day_totals(clean_history(_raw(spark, rows)))
+    state = feat.recursion_state(panel.route_series(totals, panel.date_bounds(totals)))
+    stepwise = recursive.recursive_forecast(state, recursive.same_weekday_last_week, horizon=12)
+    single = recursive.recursive_formula_forecast(state, recursive.lag_7_predictor, horizon=12)
+
+    def as_map(df):
+        return {(r.origin, r.destination, r.step): round(r.forecast, 9) for r in df.collect()}
+
+    assert as_map(stepwise) == as_map(single)
+    assert len(as_map(single)) == 24
