@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from routecast.columns import DAY, DEMAND, FORECAST, ROUTE
-from routecast.operators import additive, metrics, panel, quality, recursive
+from routecast.operators import additive, metrics, network, panel, quality, recursive
 from routecast.operators import baseline as base
 from routecast.operators import features as feat
 from routecast.operators import model as mdl
@@ -202,7 +202,9 @@ def origin_hub_forecast_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def baseline_forecast_deduplicated(spark: SparkSession, data_dir: str) -> DataFrame:
     """The baseline forecast after keeping one row per exported record."""
-    raw = quality.one_row_per_record(_raw(spark, data_dir))
+    raw = _raw(spark, data_dir)
+    # Only the four bound columns and the record key travel through the de-duplicating shuffle.
+    raw = quality.one_row_per_record(raw.select(*raw.columns[:4], quality.RECORD_KEY))
     totals = panel.route_day_totals(clean_history(raw))
     return base.baseline_forecast(totals, panel.date_bounds(totals), BASELINE_HORIZON)
 
@@ -421,11 +423,7 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 def compute_boosted_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 30-day boosted forecast, unwritten; scores the holdout first."""
     run = BoostedRun(spark, data_dir)
-    scores = run.holdout_scores().first()
-    write_table(
-        spark.createDataFrame([tuple(scores)], run.holdout_scores().schema),
-        output_path(spark, "boosted_holdout_scores", data_dir),
-    )
+    write_table(run.holdout_scores(), output_path(spark, "boosted_holdout_scores", data_dir))
     return run.forecast()
 
 
@@ -478,3 +476,16 @@ def daily_demand_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     root = output_path(spark, "daily_demand_stream", data_dir)
     ingest.maintain_daily_totals(spark, table_path(data_dir, HISTORY), f"{root}/totals", f"{root}/checkpoint")
     return ingest.read_daily_totals(spark, f"{root}/totals")
+
+
+# ---------------------------------------------------------------- hub network
+
+
+def regional_forecast_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Baseline forecast per origin region, destination region and day."""
+    return network.regional_forecast_totals(compute_baseline_forecast(spark, data_dir), _raw(spark, data_dir, HUBS))
+
+
+def closed_hub_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Baseline forecast rows for days after the origin or destination hub closed."""
+    return network.closed_hub_forecasts(compute_baseline_forecast(spark, data_dir), _raw(spark, data_dir, HUBS))
