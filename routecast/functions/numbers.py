@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, NumericType, StringType
 
 # A plain decimal number: optional sign, digits, optional dot with digits.
-# Decimal commas, exponents, NaN, infinity and surrounding blanks do not match.
-PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+# Decimal commas, exponents, NaN, infinity and surrounding blanks do not match;
+# the pattern ends at \z because "$" would also accept a trailing line break.
+PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 
 def is_plain_decimal(col: Column) -> Column:

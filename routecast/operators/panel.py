@@ -209,3 +209,39 @@ def append_forecast(panel: DataFrame, forecast: DataFrame, value: str = "forecas
 def route_window() -> Window:
     """Rows of one route in day order."""
     return Window.partitionBy(*ROUTE).orderBy(DAY)
+
+
+# Headers of the forecast table in the operations system's own language:
+# origin transfer hub, destination transfer hub, date, forecast desi.
+NATIVE_FORECAST_HEADERS = ("Çıkış Transfer Merkezi", "Varış Transfer Merkezi", "Tarih", "Tahmini Desi")
+
+
+def forecast_layout(forecast: DataFrame, headers=None, value: str = "forecast") -> DataFrame:
+    """The four published forecast columns, optionally under other headers."""
+    names = headers or (ORIGIN, DESTINATION, DAY, value)
+    return forecast.select(
+        F.col(ORIGIN).alias(names[0]),
+        F.col(DESTINATION).alias(names[1]),
+        F.col(DAY).alias(names[2]),
+        F.col(value).alias(names[3]),
+    )
+
+
+def sort_by_route(df: DataFrame) -> DataFrame:
+    """Rows ordered by origin, destination, day (range partitioned, then sorted)."""
+    return df.orderBy(ORIGIN, DESTINATION, DAY)
+
+
+def sort_by_day(df: DataFrame) -> DataFrame:
+    """Rows ordered by day, origin, destination."""
+    return df.orderBy(DAY, ORIGIN, DESTINATION)
+
+
+def forecast_window(forecast: DataFrame, first: str, last: str) -> DataFrame:
+    """Forecast rows of a named period, both ends included (for example a planning week)."""
+    return forecast.where(F.col(DAY).between(F.lit(first).cast("date"), F.lit(last).cast("date")))
+
+
+def route_rows(df: DataFrame, origin: str, destination: str) -> DataFrame:
+    """The rows of one route, given by its cleaned hub texts."""
+    return df.where((F.col(ORIGIN) == F.lit(origin)) & (F.col(DESTINATION) == F.lit(destination)))

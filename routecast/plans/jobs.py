@@ -38,6 +38,9 @@ BOOSTED_HORIZON = 30
 # 28 warm-up days, at least one training day and the 7-day holdout.
 MIN_BOOSTED_DAYS = 36
 TARGET_WEEK = ("2026-05-11", "2026-05-17")
+# Version of the stream queries' shape; a new shape starts new checkpoints
+# instead of resuming state written by an incompatible one.
+STREAM_LAYOUT = 1
 
 
 def history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -171,17 +174,13 @@ def compute_baseline_forecast(spark: SparkSession, data_dir: str, horizon: int =
 
 def baseline_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the 31-day baseline forecast, ordered by day, origin, destination."""
-    order = [DAY, *ROUTE]
-    forecast = compute_baseline_forecast(spark, data_dir).orderBy(*order)
-    return write_and_read(forecast, output_path(spark, "baseline_forecast", data_dir), order_by=order)
+    forecast = panel.sort_by_day(compute_baseline_forecast(spark, data_dir))
+    return write_and_read(forecast, output_path(spark, "baseline_forecast", data_dir), order_by=[DAY, *ROUTE])
 
 
 def target_week_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The baseline forecast for the planning week 11-17 May 2026."""
-    first, last = TARGET_WEEK
-    return compute_baseline_forecast(spark, data_dir).where(
-        F.col(DAY).between(F.lit(first).cast("date"), F.lit(last).cast("date"))
-    )
+    return panel.forecast_window(compute_baseline_forecast(spark, data_dir), *TARGET_WEEK)
 
 
 def append_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -429,17 +428,13 @@ def compute_boosted_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def boosted_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the 30-day boosted forecast, ordered by origin, destination, day."""
-    order = [*ROUTE, DAY]
-    forecast = compute_boosted_forecast(spark, data_dir).orderBy(*order)
-    return write_and_read(forecast, output_path(spark, "boosted_forecast", data_dir), order_by=order)
+    forecast = panel.sort_by_route(compute_boosted_forecast(spark, data_dir))
+    return write_and_read(forecast, output_path(spark, "boosted_forecast", data_dir), order_by=[*ROUTE, DAY])
 
 
 def boosted_target_week(spark: SparkSession, data_dir: str) -> DataFrame:
     """The boosted forecast for the planning week 11-17 May 2026."""
-    first, last = TARGET_WEEK
-    return compute_boosted_forecast(spark, data_dir).where(
-        F.col(DAY).between(F.lit(first).cast("date"), F.lit(last).cast("date"))
-    )
+    return panel.forecast_window(compute_boosted_forecast(spark, data_dir), *TARGET_WEEK)
 
 
 def boosted_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -465,7 +460,7 @@ def history_load_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     Progress is kept under the shared folder, so running the job again over
     the same source resumes and appends nothing twice.
     """
-    root = output_path(spark, "history_load_stream", data_dir)
+    root = output_path(spark, f"history_load_stream_v{STREAM_LAYOUT}", data_dir)
     clean, held = f"{root}/clean_history", f"{root}/quarantine"
     ingest.ingest_history(spark, table_path(data_dir, HISTORY), clean, held, f"{root}/checkpoints")
     return spark.read.parquet(clean)
@@ -473,7 +468,7 @@ def history_load_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_demand_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route-day totals kept continuously from the streamed history."""
-    root = output_path(spark, "daily_demand_stream", data_dir)
+    root = output_path(spark, f"daily_demand_stream_v{STREAM_LAYOUT}", data_dir)
     ingest.maintain_daily_totals(spark, table_path(data_dir, HISTORY), f"{root}/totals", f"{root}/checkpoint")
     return ingest.read_daily_totals(spark, f"{root}/totals")
 

@@ -25,17 +25,19 @@ from pyspark.sql.types import DateType, StringType, TimestampNTZType, TimestampT
 from routecast.columns import DAY, DEMAND, DESTINATION, HISTORY_COLUMNS, ORIGIN
 from routecast.functions.numbers import parse_demand
 from routecast.functions.text import strip_outer_whitespace
+from routecast.sources.storage import CSV_NULL
 
 
 def read_table(spark: SparkSession, path: str, fmt: str = "parquet", **options) -> DataFrame:
     """Read a table from ``path`` in any Spark format (Parquet by default).
 
     CSV is read with a header and without schema inference, so every column
-    arrives as text and is typed by :func:`clean_history`.
+    arrives as text and is typed by :func:`clean_history`; ``\\N`` marks a
+    null, so an empty field stays an empty text.
     """
     reader = spark.read.format(fmt)
     if fmt == "csv":
-        reader = reader.option("header", "true")
+        reader = reader.option("header", "true").option("nullValue", CSV_NULL)
     for key, value in options.items():
         reader = reader.option(key, value)
     return reader.load(path)

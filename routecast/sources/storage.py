@@ -13,6 +13,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_SETTING = "routecast.output.dir"
+CSV_NULL = "\\N"
 
 
 def checkpoint_dir(spark: SparkSession) -> str | None:
@@ -59,7 +60,8 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by=Non
     """Write ``df`` to ``path``, replacing any earlier output there."""
     writer = df.write.mode("overwrite").format(fmt)
     if fmt == "csv":
-        writer = writer.option("header", "true")
+        # Nulls are written as \N so that empty texts (an empty hub name) stay empty.
+        writer = writer.option("header", "true").option("nullValue", CSV_NULL)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
@@ -76,7 +78,7 @@ def write_and_read(df: DataFrame, path: str, fmt: str = "parquet", order_by=None
     spark = df.sparkSession
     reader = spark.read.format(fmt)
     if fmt == "csv":
-        reader = reader.option("header", "true").schema(df.schema)
+        reader = reader.option("header", "true").option("nullValue", CSV_NULL).schema(df.schema)
     result = reader.load(path)
     if order_by:
         result = result.orderBy(*order_by)
