@@ -27,6 +27,7 @@ from routecast.sources.storage import (
     write_and_read,
     write_table,
 )
+from routecast.session import ship_library
 from routecast.streaming import ingest
 
 HISTORY = "desi_records"
@@ -362,6 +363,8 @@ def baseline_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def additive_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-route additive forecast (trend, weekly, yearly, holiday) 31 days ahead."""
+    # The fit runs in Python workers, which need this package.
+    ship_library(spark)
     totals, bounds = _totals_and_bounds(spark, data_dir)
     return additive.additive_forecast(panel.route_series(totals, bounds), bounds, BASELINE_HORIZON)
 
