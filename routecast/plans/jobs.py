@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from routecast.columns import DAY, DEMAND, FORECAST, ROUTE
+from routecast.columns import DAY, DEMAND, FORECAST, ROUTE, WARMUP_DAYS
 from routecast.operators import additive, metrics, network, panel, quality, recursive
 from routecast.operators import baseline as base
 from routecast.operators import features as feat
@@ -292,14 +292,27 @@ def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return feat.holdout_split(table, bounds).select(*ROUTE, DAY, "split")
 
 
+def _require_days(bounds: DataFrame, minimum: int, purpose: str) -> None:
+    days = bounds.first()[panel.DAYS]
+    if days is None or days < minimum:
+        raise ValueError(f"{purpose} needs at least {minimum} history days; got {days}")
+
+
+def _recursion_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    totals, bounds = _totals_and_bounds(spark, data_dir)
+    # The buffer starts after the 28 warm-up days, so it needs one more day.
+    _require_days(bounds, WARMUP_DAYS + 1, "the recursion buffer")
+    return feat.recursion_state(panel.route_series(totals, bounds))
+
+
 def next_step_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lag and rolling-mean inputs of every route's first forecast day."""
-    return feat.next_step_features(feat.recursion_state(_series(spark, data_dir)))
+    return feat.next_step_features(_recursion_state(spark, data_dir))
 
 
 def seasonal_naive_recursive_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recursive 30-day forecast predicting each day by the same weekday last week."""
-    state = feat.recursion_state(_series(spark, data_dir))
+    state = _recursion_state(spark, data_dir)
     return recursive.recursive_formula_forecast(state, recursive.lag_7_predictor, BOOSTED_HORIZON).select(
         *ROUTE, DAY, "step", FORECAST
     )
@@ -383,12 +396,8 @@ class BoostedRun:
     def __init__(self, spark: SparkSession, data_dir: str, trees: int = mdl.TREES):
         self.spark = spark
         totals, bounds = _totals_and_bounds(spark, data_dir)
-        days = bounds.first()[panel.DAYS]
-        if days is None or days < MIN_BOOSTED_DAYS:
-            raise ValueError(
-                f"the boosted forecast needs at least {MIN_BOOSTED_DAYS} history days "
-                f"(28 warm-up days, training days and a 7-day holdout); got {days}"
-            )
+        # 28 warm-up days, training days and the 7-day holdout.
+        _require_days(bounds, MIN_BOOSTED_DAYS, "the boosted forecast")
         self.bounds = bounds
         self.series = lineage_cut(panel.route_series(totals, bounds))
         self.table = feat.holdout_split(feat.feature_table(panel.dense_panel(self.series)), bounds)

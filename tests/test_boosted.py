@@ -54,7 +54,7 @@ def test_short_history_is_refused(spark, tmp_path):
     spark.createDataFrame(
         rows, "origin_hub string, destination_hub string, ship_date timestamp_ntz, total_desi string, record_id long"
     ).write.parquet(str(folder / "desi_records.parquet"))
-    with pytest.raises(ValueError, match="at least 36"):
+    with pytest.raises(ValueError, match="at least 36 history days"):
         jobs.BoostedRun(spark, str(folder), trees=2)
 
 

@@ -196,3 +196,15 @@ def test_formula_recursion_equals_step_by_step_recursion(spark):
 
     assert as_map(stepwise) == as_map(single)
     assert len(as_map(single)) == 24
+
+
+def test_short_history_is_refused_by_the_recursion_jobs(spark, tmp_path):
+    from routecast.plans import jobs
+
+    # A made-up history of 20 days on one route.
+    rows = [(r[0], r[1], r[2], r[3], i) for i, r in enumerate(_series_rows([5] * 20))]
+    folder = tmp_path / "short"
+    spark.createDataFrame(rows, RAW_SCHEMA + ", record_id long").write.parquet(str(folder / "desi_records.parquet"))
+    for job in (jobs.next_step_features, jobs.seasonal_naive_recursive_forecast):
+        with pytest.raises(ValueError, match="at least 29"):
+            job(spark, str(folder))
