@@ -1,5 +1,6 @@
 """Plan shape and row order of the published jobs."""
 
+from routecast.operators import panel
 from routecast.plans import jobs
 
 
@@ -7,11 +8,20 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_baseline_stays_on_the_jvm_and_prunes_columns(spark, small_dir):
+def test_baseline_stays_on_the_jvm(spark, small_dir):
     plan = _plan(jobs.compute_baseline_forecast(spark, small_dir))
     assert "PythonUDF" not in plan and "EvalPython" not in plan
+    # The baseline reads the materialised route-day totals, not the raw table.
+    assert "desi_records" not in plan
+
+
+def test_route_day_totals_prune_columns_and_combine_map_side(spark, small_dir):
+    plan = _plan(panel.route_day_totals(jobs.history(spark, small_dir)))
+    assert "PythonUDF" not in plan and "EvalPython" not in plan
     # Only the four bound columns are read from the history.
     assert "ReadSchema: struct<origin_hub:string,destination_hub:string,ship_date:timestamp_ntz,total_desi:string>" in plan
+    # Partial aggregation before the shuffle on the route-day key.
+    assert plan.count("HashAggregate") >= 2
 
 
 def test_baseline_forecast_is_ordered_by_day_then_route(spark, small_dir):
