@@ -141,6 +141,37 @@ def baseline_forecast(
     return seasonal_forecast(stats, horizon_calendar(bounds, horizon))
 
 
+def recent_peaks(totals: DataFrame, bounds: DataFrame, recent_days: int = RECENT_DAYS) -> DataFrame:
+    """Largest daily demand of every route over the last k = min(recent_days, N) calendar days.
+
+    Empty calendar days count as zero demand, so a route with fewer than k
+    dated days in the window has a peak of at least 0, and a route with no
+    demand in the window has a peak of 0.
+    """
+    k = F.least(F.lit(recent_days), F.col(DAYS))
+    in_recent = F.col(DAY).isNotNull() & (F.col(DAY) > F.date_sub(F.col(LAST_DAY), k))
+    window = with_bounds(totals, bounds).groupBy(*ROUTE).agg(
+        F.max(F.when(in_recent, F.col(DEMAND))).alias("_max"),
+        F.count(F.when(in_recent, F.lit(1))).alias("_dated"),
+    )
+    filled = F.greatest(F.coalesce(F.col("_max"), F.lit(0.0)), F.lit(0.0))
+    peak = F.when(F.col("_dated") < k, filled).otherwise(F.col("_max"))
+    return with_bounds(window, bounds).select(*ROUTE, peak.cast("double").alias("recent_peak"))
+
+
+def forecast_peaks(forecast: DataFrame, peaks: DataFrame, ratio: float = 2.0) -> DataFrame:
+    """Forecast rows more than ``ratio`` times their route's recent peak, as dispatch alerts.
+
+    Both sides are keyed by route, so the join reuses the route partitioning
+    of the two aggregates. Output: origin, destination, day, forecast, recent_peak.
+    """
+    return (
+        forecast.join(peaks, list(ROUTE))
+        .where(F.col(FORECAST) > F.lit(ratio) * F.col("recent_peak"))
+        .select(*ROUTE, DAY, FORECAST, "recent_peak")
+    )
+
+
 def backtest_cutoffs(bounds: DataFrame, folds: int = 8, step_days: int = 7) -> DataFrame:
     """Calendars ending at last - step_days * j for j = 1..folds: (cutoff, first_day, last_day, days)."""
     spark = bounds.sparkSession

@@ -192,6 +192,13 @@ def append_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return panel.append_forecast(dense, forecast, FORECAST)
 
 
+def forecast_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Baseline forecast rows above twice their route's largest daily demand of the last 28 days."""
+    totals, bounds = _totals_and_bounds(spark, data_dir)
+    forecast = base.baseline_forecast(totals, bounds, BASELINE_HORIZON)
+    return base.forecast_peaks(forecast, base.recent_peaks(totals, bounds))
+
+
 def origin_hub_forecast_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total baseline forecast leaving each origin hub per day."""
     forecast = compute_baseline_forecast(spark, data_dir)

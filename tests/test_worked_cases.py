@@ -208,3 +208,18 @@ def test_short_history_is_refused_by_the_recursion_jobs(spark, tmp_path):
     for job in (jobs.next_step_features, jobs.seasonal_naive_recursive_forecast):
         with pytest.raises(ValueError, match="at least 29"):
             job(spark, str(folder))
+
+
+def test_forecast_peaks_count_empty_days_as_zero(spark):
+    steady = _series_rows([10] * 34 + [30])
+    faded = _series_rows([100] * 7, route=("A", "C"))
+    # An undated row with a large demand stays out of the recent window.
+    faded.append(("A", "C", None, "900"))
+    negative = [("C", "A", dt.datetime.combine(MONDAY + dt.timedelta(days=34), dt.time()), "-5")]
+    totals = panel.route_day_totals(clean_history(_raw(spark, steady + faded + negative)))
+    bounds = panel.date_bounds(totals)
+    peaks = {(r.origin, r.destination): r.recent_peak for r in base.recent_peaks(totals, bounds).collect()}
+    assert peaks == {("A", "B"): 30.0, ("A", "C"): 0.0, ("C", "A"): 0.0}
+    alerts = base.forecast_peaks(base.baseline_forecast(totals, bounds, 7), base.recent_peaks(totals, bounds))
+    got = sorted((r.origin, r.destination, r.forecast, r.recent_peak) for r in alerts.collect())
+    assert got == [("A", "C", 6.0, 0.0)] * 7
