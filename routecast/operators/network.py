@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from routecast.columns import DAY, DESTINATION, FORECAST, ORIGIN
+from routecast.columns import DAY, DESTINATION, FORECAST, ORIGIN, ROUTE
+from routecast.operators.panel import DAYS, FIRST_DAY, LAST_DAY, with_bounds
 from routecast.operators.quality import hub_lookup
 
 
@@ -62,3 +63,45 @@ def closed_hub_forecasts(forecast: DataFrame, hubs: DataFrame) -> DataFrame:
         F.col(f"{ORIGIN}_closed_on").alias("origin_closed_on"),
         F.col(f"{DESTINATION}_closed_on").alias("destination_closed_on"),
     )
+
+
+def hub_opening_gaps(totals: DataFrame, bounds: DataFrame, hubs: DataFrame) -> DataFrame:
+    """Routes whose later-opened hub opened after the history began.
+
+    The global calendar pads every route with zero-demand days from the first
+    history day on, including the days before a route's hubs were operating;
+    those padded days dilute the route's overall and weekday means. A route
+    opens on the later opening day of its resolved hubs (an unresolved hub is
+    ignored; a route with neither hub resolved is left out).
+
+    The totals hold one row per route and day, so counting the dated rows
+    before opening counts distinct days. Each row is resolved to its hubs
+    before the single aggregation by route, so only one partially aggregated
+    shuffle moves the rows.
+
+    Output: origin, destination, opened_on, calendar_days, days_before_opening
+    (calendar days from the first history day to the day before opening),
+    padded_days (those with no record), padded_share (padded_days / calendar_days).
+    """
+    directory = hub_directory(hubs)
+    resolved = _resolve(_resolve(totals, directory, ORIGIN), directory, DESTINATION)
+    opened = F.greatest(F.col(f"{ORIGIN}_opened_on"), F.col(f"{DESTINATION}_opened_on"))
+    per_route = (
+        resolved.withColumn("opened_on", opened)
+        .where(F.col("opened_on").isNotNull())
+        .groupBy(*ROUTE, "opened_on")
+        .agg(F.count(F.when(F.col(DAY) < F.col("opened_on"), F.lit(1))).alias("_dated_before"))
+    )
+    before = F.least(
+        F.greatest(F.datediff(F.col("opened_on"), F.col(FIRST_DAY)), F.lit(0)), F.col(DAYS)
+    ).cast("int")
+    gaps = with_bounds(per_route, bounds).select(
+        *ROUTE,
+        "opened_on",
+        F.col(DAYS).alias("calendar_days"),
+        before.alias("days_before_opening"),
+        (before - F.col("_dated_before")).cast("int").alias("padded_days"),
+    )
+    return gaps.where(F.col("days_before_opening") > 0).withColumn(
+        "padded_share", F.col("padded_days") / F.col("calendar_days")
+    )

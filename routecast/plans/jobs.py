@@ -503,3 +503,9 @@ def regional_forecast_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def closed_hub_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Baseline forecast rows for days after the origin or destination hub closed."""
     return network.closed_hub_forecasts(compute_baseline_forecast(spark, data_dir), _raw(spark, data_dir, HUBS))
+
+
+def hub_opening_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Routes padded with zero days from before their later hub opened."""
+    totals, bounds = _totals_and_bounds(spark, data_dir)
+    return network.hub_opening_gaps(totals, bounds, _raw(spark, data_dir, HUBS))

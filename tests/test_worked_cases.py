@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from routecast.operators import baseline as base
 from routecast.operators import features as feat
-from routecast.operators import metrics, panel, recursive
+from routecast.operators import metrics, network, panel, recursive
 from routecast.sources.history import clean_history
 
 MONDAY = dt.date(2026, 1, 5)
@@ -223,3 +223,26 @@ def test_forecast_peaks_count_empty_days_as_zero(spark):
     alerts = base.forecast_peaks(base.baseline_forecast(totals, bounds, 7), base.recent_peaks(totals, bounds))
     got = sorted((r.origin, r.destination, r.forecast, r.recent_peak) for r in alerts.collect())
     assert got == [("A", "C", 6.0, 0.0)] * 7
+
+
+def test_hub_opening_gaps(spark):
+    # Made-up hub master data: A opened long before the history, B on its tenth day.
+    hubs = spark.createDataFrame(
+        [
+            (1, "H1", "A", "North", MONDAY - dt.timedelta(days=100), None),
+            (2, "H2", "B", "South", MONDAY + dt.timedelta(days=10), None),
+        ],
+        "hub_id long, hub_code string, hub_name string, region string, opened_on date, closed_on date",
+    )
+    late = _series_rows([5] * 10, start=MONDAY + dt.timedelta(days=10))
+    # A record before B opened, one day that is therefore not padded.
+    early = _series_rows([1], start=MONDAY + dt.timedelta(days=3))
+    by_code = _series_rows([2] * 20, route=("A", "H2"))
+    unknown = _series_rows([4] * 20, route=("A", "C"))
+    totals = panel.route_day_totals(clean_history(_raw(spark, late + early + by_code + unknown)))
+    got = {
+        (r.origin, r.destination): (r.opened_on, r.calendar_days, r.days_before_opening, r.padded_days)
+        for r in network.hub_opening_gaps(totals, panel.date_bounds(totals), hubs).collect()
+    }
+    opened = MONDAY + dt.timedelta(days=10)
+    assert got == {("A", "B"): (opened, 20, 10, 9), ("A", "H2"): (opened, 20, 10, 0)}
