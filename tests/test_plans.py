@@ -48,3 +48,18 @@ def test_additive_forecast_rows(spark, small_dir):
     routes = jobs.route_catalog(spark, small_dir).count()
     assert out.count() == routes * 31
     assert out.where("forecast < 0 or forecast is null").count() == 0
+
+
+def test_forecast_peaks_join_reuses_the_route_partitioning(spark, small_dir):
+    plan = _plan(jobs.forecast_peaks(spark, small_dir))
+    assert "PythonUDF" not in plan and "EvalPython" not in plan
+    # One shuffle per route aggregate (statistics and peaks); the join adds none.
+    assert plan.count("Exchange hashpartitioning") == 2
+
+
+def test_hub_opening_gaps_shuffle_route_rows_once(spark, small_dir):
+    plan = _plan(jobs.hub_opening_gaps(spark, small_dir))
+    # Route-day rows move only in the aggregation by route; the hub side is
+    # deduplicated by hub text (two small exchanges) and broadcast.
+    assert plan.count("Exchange hashpartitioning(origin") == 1
+    assert "SortMergeJoin" not in plan
