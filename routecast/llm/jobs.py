@@ -8,8 +8,9 @@ environment variable ``TOKENIZER_DIR`` names.
 from __future__ import annotations
 
 import os
+import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from routecast.llm.benchmark_overlap import benchmark_overlaps
@@ -17,13 +18,13 @@ from routecast.llm.cap_filters import similar_vectors
 from routecast.llm.neighbour_quality import learn_neighbours, quality
 from routecast.llm.page_text import extract_text
 from routecast.llm.piece_encoding import encode_pieces
-from routecast.llm.resharding import file_shard, plan_reshard
+from routecast.llm.resharding import file_shard, reshard
 from routecast.llm.secret_links import find_secrets, listed
 from routecast.llm.simhash_groups import simhash_groups
 from routecast.llm.token_counts import count_tokens
 from routecast.llm.toxic_lexicon import learn_lexicon, toxicity
 from routecast.session import ship_library
-from routecast.sources.storage import table_path
+from routecast.sources.storage import shared_dir, table_path
 
 SHARDS = 16
 TOKEN_LIMIT = 512
@@ -54,11 +55,21 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A place for every document in 16 shards of equal bytes, moving as few bytes as possible from the present files."""
-    plan = plan_reshard(_table(spark, data_dir, "documents"), file_shard(SHARDS), SHARDS)
-    return plan.select(
-        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
-        F.lit(None).cast("int").alias("grown_shard"), "old_shard",
+    """A place for every document in 16 shards of equal bytes, moving as few bytes as possible from the present files.
+
+    The new shards are written under the session's shared folder, in a new
+    folder for each run; sizes and checksums are those of the written texts.
+    """
+    target = f"{shared_dir(spark)}/balanced_shards/{uuid.uuid4().hex}"
+    text = F.coalesce("text", F.lit(""))
+    return reshard(_table(spark, data_dir, "documents"), file_shard(SHARDS), SHARDS, target).select(
+        "doc_id",
+        (F.octet_length(text) + 1).cast("long").alias("size"),
+        F.crc32(text.cast("binary")).alias("text_crc32"),
+        F.lit("bytes").alias("law"),
+        "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+        "old_shard",
     )
 
 
@@ -93,16 +104,22 @@ def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     counted = _table(spark, data_dir, "documents").select(
         "doc_id",
         F.coalesce(F.octet_length(text), F.lit(0)).cast("long").alias("n_bytes"),
-        count_tokens(text, _tokenizer("byte_bpe_50k.json")).alias("n_tokens"),
+        count_tokens(text, _tokenizer("byte_bpe_50k.tiktoken"), {"<|endoftext|>": 50256}).alias("n_tokens"),
     )
     return counted.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
 
 
+def toxicity_score(spark: SparkSession, docs: DataFrame, data_dir: str) -> Column:
+    """Toxicity of the texts of ``docs``, by a lexicon learned from those of them that are labelled and not held out."""
+    labels = _table(spark, data_dir, "labels").where(_fold(5) != 0)
+    return toxicity(F.col("text"), learn_lexicon(docs, labels))
+
+
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document; a fifth of the ids is held out from learning."""
-    docs, held_out = _table(spark, data_dir, "documents"), _fold(5) == 0
-    lexicon = learn_lexicon(docs, _table(spark, data_dir, "labels").where(~held_out))
-    return _scored(docs.select("doc_id", held_out.alias("held_out"), toxicity(F.col("text"), lexicon).alias("score")))
+    docs = _table(spark, data_dir, "documents")
+    score = toxicity_score(spark, docs, data_dir)
+    return _scored(docs.select("doc_id", (_fold(5) == 0).alias("held_out"), score.alias("score")))
 
 
 def _scored(scores: DataFrame) -> DataFrame:
@@ -115,12 +132,14 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
+def encoded(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``pieces``: their SentencePiece ids, the byte spans of the pieces and the decoded text."""
+    return docs.withColumn("pieces", encode_pieces(F.col("text"), _tokenizer("piece_bpe_32k.model")))
+
+
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number and digest of every document's SentencePiece ids, and digest of the text they decode to."""
-    encoded = _table(spark, data_dir, "documents").select(
-        "doc_id", encode_pieces(F.col("text"), _tokenizer("piece_bpe_32k.model")).alias("pieces")
-    )
-    return encoded.select(
+    return encoded(_table(spark, data_dir, "documents")).select(
         "doc_id",
         (F.octet_length("pieces.ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("pieces.ids", 256).alias("ids_sha256"),

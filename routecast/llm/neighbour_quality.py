@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from operator import eq
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,9 @@ from pyspark.sql import functions as F
 from routecast.session import ship_library
 
 BUCKETS = 2048
+#: Weight of the column that counts words repeating the word before them.
+REPEATS = 4.0
+COLUMNS = 2 * BUCKETS + 1
 #: Kinds of bytes for character patterns: letters, digits and white space each count as one, signs as themselves.
 KIND = np.arange(256, dtype=np.uint32)
 KIND[ord("a") : ord("z") + 1] = ord("a")
@@ -39,9 +43,9 @@ class Neighbours:
 
 
 def string_counts(text: str) -> np.ndarray:
-    """Damped counts of all three-byte strings and four-byte patterns of a text, hashed to ``2 * BUCKETS`` columns."""
+    """Damped counts of a text: three-byte strings and four-byte patterns, hashed to ``BUCKETS`` columns each, and repeated words."""
     raw = np.frombuffer(text.encode("utf-8"), dtype=np.uint8)
-    counts = np.zeros(2 * BUCKETS)
+    counts = np.zeros(COLUMNS)
     for start in range(0, len(raw), 1_000_000):
         part = raw[start : start + 1_000_003]
         for offset, letters, size in ((0, part.astype(np.uint32), 3), (BUCKETS, KIND[part], 4)):
@@ -52,7 +56,11 @@ def string_counts(text: str) -> np.ndarray:
                 code = code * np.uint32(16777619) + letters[i : i + len(code)] + np.uint32(1)
             code = (code * np.uint32(2654435769)) >> np.uint32(21)
             counts[offset : offset + BUCKETS] += np.bincount(code, minlength=BUCKETS)
-    return np.log1p(counts * (1000 / max(len(raw), 1)))
+    counts = np.log1p(counts * (1000 / max(len(raw), 1)))
+    words = text.split()
+    # One repeated word in a short text is no pattern, so this share is taken of 1000 bytes at least.
+    counts[-1] = REPEATS * np.log1p(sum(map(eq, words, words[1:])) * (1000 / max(len(raw), 1000)))
+    return counts
 
 
 def project(texts: list[str], weights: np.ndarray, axes: np.ndarray) -> np.ndarray:
@@ -98,8 +106,8 @@ def learn_neighbours(
         .toArrow()
     )
     if not rows.num_rows:
-        empty = np.zeros((2 * BUCKETS, 1), dtype=np.float32)
-        return Neighbours(np.ones(2 * BUCKETS), empty, np.zeros((0, 1)), np.zeros(0))
+        empty = np.zeros((COLUMNS, 1), dtype=np.float32)
+        return Neighbours(np.ones(COLUMNS), empty, np.zeros((0, 1)), np.zeros(0))
     table = np.frombuffer(b"".join(rows.column("counts").to_pylist()), dtype=np.float32).reshape(rows.num_rows, -1)
     weights = np.log((1 + len(table)) / (1 + (table > 0).sum(axis=0))) + 1
     table = table * weights.astype(np.float32)

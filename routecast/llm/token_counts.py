@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import os
+import base64
 import re
 from collections.abc import Iterator
 
@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 #: One white-space character between two others: byte-level tokenizers always start a new word there.
 SAFE_BOUNDARY = re.compile(r"(?<=\S)[ \n](?=\S)")
+#: How byte-level BPE vocabularies of this family part a text into words before merging bytes.
+WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 def safe_pieces(text: str, size: int) -> Iterator[str]:
@@ -27,27 +29,32 @@ def safe_pieces(text: str, size: int) -> Iterator[str]:
     yield text[start:]
 
 
-def count_tokens(text: Column, tokenizer_file: str, batch_bytes: int = 250_000, piece_chars: int = 50_000) -> Column:
-    """The number of tokens of each text, as ``tokenizer_file`` (byte-level BPE, tokenizers format) gives them.
+def count_tokens(
+    text: Column,
+    ranks_file: str,
+    special_tokens: dict[str, int],
+    batch_bytes: int = 250_000,
+    piece_chars: int = 50_000,
+) -> Column:
+    """The number of tokens of each text under the byte-level BPE vocabulary in ``ranks_file`` (tiktoken format).
 
-    No begin, end or padding tokens are added; special strings inside a text
-    count as the one token they name. Texts go to the tokenizer in batches of
-    about ``batch_bytes``, longer ones in pieces of ``piece_chars`` cut at
-    boundaries that tokens never cross, so memory is bounded by a batch and not
-    by the longest text. The file is read once, where the job is started. A null
-    text has no tokens (0).
+    No begin, end or padding tokens are added; a string of ``special_tokens``
+    inside a text counts as the one token it names. Texts go to the tokenizer in
+    batches of about ``batch_bytes``, longer ones in pieces of ``piece_chars``
+    cut at boundaries that tokens never cross, so memory is bounded by a batch
+    and not by the longest text. The file is read once, where the job is
+    started. A null text has no tokens (0).
     """
-
-    with open(tokenizer_file, "rb") as file:
-        definition = file.read()
+    with open(ranks_file, "rb") as file:
+        lines = file.read()
 
     def lengths(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one task for each core
-        from tokenizers import Tokenizer
+        import tiktoken
 
-        tokenizer = Tokenizer.from_buffer(definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines.splitlines())}
+        encoding = tiktoken.Encoding(
+            "counting", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens=special_tokens
+        )
         for texts in arrays:
             totals = np.zeros(len(texts), dtype=np.int64)
             owners: list[int] = []
@@ -55,14 +62,15 @@ def count_tokens(text: Column, tokenizer_file: str, batch_bytes: int = 250_000,
             held = 0
 
             def encode() -> None:
-                encoded = tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
-                np.add.at(totals, owners, [len(e) for e in encoded])
+                # One thread, as Spark already runs one task for each core.
+                encoded = encoding.encode_batch(pieces, num_threads=1, allowed_special="all")
+                np.add.at(totals, owners, [len(tokens) for tokens in encoded])
 
             for row, value in enumerate(texts):
                 for piece in safe_pieces(value.as_py() or "", piece_chars):
                     owners.append(row)
                     pieces.append(piece)
-                    held += len(piece)
+                    held += len(piece.encode("utf-8"))
                     if held >= batch_bytes:
                         encode()
                         owners, pieces, held = [], [], 0

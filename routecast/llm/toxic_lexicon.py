@@ -108,14 +108,17 @@ def learn_lexicon(
     label_col: str = "toxic",
     max_documents: int = 4000,
     max_entries: int = 2000,
-    min_weight: float = 2.0,
+    min_weight: float = 3.0,
+    min_evidence: float = 28.0,
 ) -> Lexicon:
     """Learn a lexicon from labelled documents.
 
     At most ``max_documents`` of each class are read, chosen by a hash of their
-    id. An entry needs at least three toxic documents and odds ``exp(min_weight)``
-    times those of clean ones; a longer beginning of a word is only an entry if
-    it tells more than a shorter one. Labels other than 0 and 1, documents without
+    id; equal texts count once, so copies give their words no weight. An entry's odds to be in a toxic document are ``exp(min_weight)`` times
+    those of a clean one at least, and its log-likelihood ratio reaches
+    ``min_evidence``, which chance would give to about one in a million words.
+    Of the beginnings of a word the longest that still stands for most of the
+    toxic documents of the shorter ones is the entry. Labels other than 0 and 1, documents without
     an id and labels without a document are ignored. Without toxic examples the
     lexicon is empty and every score 0.
     """
@@ -128,6 +131,7 @@ def learn_lexicon(
         docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text"))
         .join(F.broadcast(chosen), "doc")
         .select("text", "toxic")
+        .distinct()
         .persist()
     )
     try:
@@ -136,20 +140,19 @@ def learn_lexicon(
         if not toxic:
             return Lexicon({}, (-20.0, 0.0, 0.0))
         weight = F.log((F.col("toxic") + 0.5) / (toxic + 1)) - F.log((F.col("clean") + 0.5) / (clean + 1))
+        share = F.lit(toxic / (toxic + clean))
+        both = F.col("toxic") + F.col("clean")
+        part = lambda seen, expected: F.when(F.col(seen) > 0, 2 * F.col(seen) * F.log(F.col(seen) / (both * expected))).otherwise(0.0)
+        evidence = part("toxic", share) + part("clean", 1 - share)
         best = (
             _sums(sample, lambda text: entries_of(folded_words(text)))
-            .where("toxic >= 3")
             .withColumn("weight", weight)
-            .where(F.col("weight") >= min_weight)
+            .where((F.col("weight") >= min_weight) & (evidence >= min_evidence))
             .orderBy(F.desc(F.col("weight") * F.sqrt("toxic")), F.length("term"), "term")
             .limit(max_entries)
             .collect()
         )
-        weights: dict[str, float] = {}
-        for row in sorted(best, key=lambda r: len(r["term"])):
-            stems = [weights[row["term"][:n]] for n in range(4, len(row["term"])) if row["term"][:n] in weights]
-            if not stems or row["weight"] > max(stems) + 0.7:
-                weights[row["term"]] = row["weight"]
+        weights = choose_entries([(r["term"], r["toxic"], r["weight"]) for r in best])
 
         def phrases(text: str) -> set[str]:
             words, machine = folded_words(text), automaton(weights)
@@ -174,15 +177,28 @@ def learn_lexicon(
         sample.unpersist()
 
 
+def choose_entries(candidates: list[tuple[str, int, float]]) -> dict[str, float]:
+    """Entries among (term, toxic documents, weight), where terms may begin with each other."""
+    longer: dict[str, int] = {}
+    for term, toxic, _ in candidates:
+        for n in range(1, len(term)):
+            longer[term[:n]] = max(longer.get(term[:n], 0), toxic)
+    weights: dict[str, float] = {}
+    for term, toxic, weight in sorted(candidates, key=lambda c: (len(c[0]), c[0])):
+        stems = [weights[term[:n]] for n in range(1, len(term)) if term[:n] in weights]
+        if longer.get(term, 0) < 0.9 * toxic and (not stems or weight > max(stems) + 0.7):
+            weights[term] = weight
+    return weights
+
+
 def fit_logistic(features: np.ndarray, labels: np.ndarray, penalty: float = 0.1) -> tuple[float, ...]:
-    """Intercept and coefficients of a logistic curve, both classes weighing the same (Newton's method)."""
+    """Intercept and coefficients of a logistic curve (Newton's method)."""
     design = np.column_stack([np.ones(len(features)), features])
-    weight = np.where(labels == 1, 0.5 / max(labels.mean(), 1e-9), 0.5 / max(1 - labels.mean(), 1e-9))
     beta = np.zeros(design.shape[1])
     for _ in range(30):
         p = 1 / (1 + np.exp(-np.clip(design @ beta, -30, 30)))
-        slope = design.T @ (weight * (p - labels)) + penalty * beta
-        curve = (design * (weight * p * (1 - p))[:, None]).T @ design + penalty * np.eye(len(beta))
+        slope = design.T @ (p - labels) + penalty * beta
+        curve = (design * (p * (1 - p))[:, None]).T @ design + penalty * np.eye(len(beta))
         beta -= np.linalg.solve(curve, slope)
     return tuple(beta.tolist())
 
