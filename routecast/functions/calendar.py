@@ -6,6 +6,7 @@ All flags are 0/1 integers and every date range includes both of its ends.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -23,6 +24,14 @@ CAMPAIGN_WEEKS = (("2026-11-08", "2026-11-14"), ("2026-11-23", "2026-11-30"))
 WINTER_MONTHS = (12, 1, 2)
 
 
+class SpecialDays(NamedTuple):
+    """The days that the calendar features mark: month-days of every year, and inclusive date ranges."""
+
+    fixed_holidays: Sequence[str] = FIXED_HOLIDAYS
+    movable_holidays: Sequence[tuple[str, str]] = MOVABLE_HOLIDAYS
+    campaigns: Sequence[tuple[str, str]] = CAMPAIGN_WEEKS
+
+
 def _as_int(flag: Column) -> Column:
     return F.when(flag, F.lit(1)).otherwise(F.lit(0))
 
@@ -55,12 +64,7 @@ def campaign_flag(day: Column, campaigns: Sequence[tuple[str, str]] = CAMPAIGN_W
     return _as_int(in_ranges(day, campaigns))
 
 
-def calendar_feature_columns(
-    day: Column,
-    fixed_holidays: Sequence[str] = FIXED_HOLIDAYS,
-    movable_holidays: Sequence[tuple[str, str]] = MOVABLE_HOLIDAYS,
-    campaigns: Sequence[tuple[str, str]] = CAMPAIGN_WEEKS,
-) -> dict[str, Column]:
+def calendar_feature_columns(day: Column, special_days: SpecialDays = SpecialDays()) -> dict[str, Column]:
     """The eight calendar features of ``day``, in model order, for ``withColumns``."""
     weekday = day_of_week(day)
     return {
@@ -70,8 +74,8 @@ def calendar_feature_columns(
         "is_weekend": _as_int(weekday >= 5),
         "is_month_start": _as_int(F.dayofmonth(day) == 1),
         "is_month_end": _as_int(day == F.last_day(day)),
-        "is_holiday": holiday_flag(day, fixed_holidays, movable_holidays),
-        "is_discount_season": campaign_flag(day, campaigns),
+        "is_holiday": holiday_flag(day, special_days.fixed_holidays, special_days.movable_holidays),
+        "is_discount_season": campaign_flag(day, special_days.campaigns),
     }
 
 

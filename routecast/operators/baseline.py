@@ -162,12 +162,15 @@ def recent_peaks(totals: DataFrame, bounds: DataFrame, recent_days: int = RECENT
 def forecast_peaks(forecast: DataFrame, peaks: DataFrame, ratio: float = 2.0) -> DataFrame:
     """Forecast rows more than ``ratio`` times their route's recent peak, as dispatch alerts.
 
+    Routes without demand in the recent days have no peak to compare with and
+    raise no alert; :func:`routecast.operators.panel.dormant_routes` lists them.
+
     Both sides are keyed by route, so the join reuses the route partitioning
     of the two aggregates. Output: origin, destination, day, forecast, recent_peak.
     """
     return (
         forecast.join(peaks, list(ROUTE))
-        .where(F.col(FORECAST) > F.lit(ratio) * F.col("recent_peak"))
+        .where((F.col("recent_peak") > 0) & (F.col(FORECAST) > F.lit(ratio) * F.col("recent_peak")))
         .select(*ROUTE, DAY, FORECAST, "recent_peak")
     )
 

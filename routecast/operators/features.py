@@ -1,17 +1,17 @@
-"""Model features over the dense panel: lags, rolling statistics, calendar.
+"""Model features of the dense route series: lags, rolling statistics, calendar.
 
-The dense panel comes out of :func:`routecast.operators.panel.route_series`
-hash partitioned by route, so every window below runs without a further
-shuffle: all lags and rolling frames share one window specification, which
-Spark evaluates with a single sort inside each partition. Each route has a
-row for every calendar day, so "k rows earlier" is "k days earlier".
+A route's series is one array with a value for every calendar day
+(:func:`routecast.operators.panel.route_series`). It is exploded into a row for
+each day with the array still beside it, so the demand of an earlier day is an
+array lookup: the features need no window, sort or shuffle.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from routecast.columns import (
@@ -23,17 +23,32 @@ from routecast.columns import (
     ROUTE,
     WARMUP_DAYS,
 )
-from routecast.functions.calendar import calendar_feature_columns
+from routecast.functions.calendar import SpecialDays, calendar_feature_columns
 from routecast.functions.forecast import trend_estimate
-from routecast.operators.panel import DAY_INDEX, DAYS, LAST_DAY, VALUES, route_window
+from routecast.operators.panel import DAY_INDEX, DAYS, FIRST_DAY, LAST_DAY, VALUES
 
 HOLDOUT_DAYS = 7
 
 
+def _days(series: DataFrame) -> DataFrame:
+    """A row for every route and calendar day that still holds the route's whole series."""
+    return series.select(*ROUTE, FIRST_DAY, VALUES, F.posexplode(VALUES).alias(DAY_INDEX, DEMAND)).withColumn(
+        DAY, F.date_add(F.col(FIRST_DAY), F.col(DAY_INDEX))
+    )
+
+
+def _earlier(k: int) -> Column:
+    """Demand ``k`` days earlier; null before the calendar starts."""
+    return F.get(F.col(VALUES), F.col(DAY_INDEX) - k)
+
+
+def _total(values: Sequence[Column]) -> Column:
+    return reduce(lambda a, b: a + b, values)
+
+
 def lag_columns(lags: Sequence[int] = LAG_DAYS) -> dict:
     """Demand ``k`` days earlier on the same route; null before the calendar starts."""
-    w = route_window()
-    return {f"lag_{k}": F.lag(F.col(DEMAND), k).over(w).cast("double") for k in lags}
+    return {f"lag_{k}": _earlier(k) for k in lags}
 
 
 def rolling_mean_columns(windows: Sequence[int] = ROLLING_DAYS) -> dict:
@@ -41,59 +56,56 @@ def rolling_mean_columns(windows: Sequence[int] = ROLLING_DAYS) -> dict:
 
     Null on the first ``k`` calendar days, where the frame is not full.
     """
-    w = route_window()
-    return {
-        f"rolling_mean_{k}": F.when(
-            F.col(DAY_INDEX) >= k, F.avg(F.col(DEMAND)).over(w.rowsBetween(-k, -1))
-        )
-        for k in windows
-    }
+    return {f"rolling_mean_{k}": _total([_earlier(i) for i in range(k, 0, -1)]) / k for k in windows}
 
 
 def rolling_std_columns(windows: Sequence[int] = (7,)) -> dict:
     """Sample standard deviation of the ``k`` days before each day; null on the first ``k``."""
-    w = route_window()
-    return {
-        f"rolling_std_{k}": F.when(
-            F.col(DAY_INDEX) >= k, F.stddev_samp(F.col(DEMAND)).over(w.rowsBetween(-k, -1))
-        )
-        for k in windows
-    }
+    columns = {}
+    for k in windows:
+        days = [_earlier(i) for i in range(k, 0, -1)]
+        mean = _total(days) / k
+        columns[f"rolling_std_{k}"] = F.sqrt(_total([(x - mean) * (x - mean) for x in days]) / (k - 1))
+    return columns
+
+
+def _named(columns: dict) -> list[Column]:
+    return [column.alias(name) for name, column in columns.items()]
 
 
-def lag_features(panel: DataFrame, lags: Sequence[int] = LAG_DAYS) -> DataFrame:
-    return panel.select(*ROUTE, DAY, DEMAND, *[c.alias(n) for n, c in lag_columns(lags).items()])
+def lag_features(series: DataFrame, lags: Sequence[int] = LAG_DAYS) -> DataFrame:
+    return _days(series).select(*ROUTE, DAY, DEMAND, *_named(lag_columns(lags)))
 
 
-def rolling_means(panel: DataFrame, windows: Sequence[int] = ROLLING_DAYS) -> DataFrame:
-    return panel.select(*ROUTE, DAY, DEMAND, *[c.alias(n) for n, c in rolling_mean_columns(windows).items()])
+def rolling_means(series: DataFrame, windows: Sequence[int] = ROLLING_DAYS) -> DataFrame:
+    return _days(series).select(*ROUTE, DAY, DEMAND, *_named(rolling_mean_columns(windows)))
 
 
-def previous_day_lag(panel: DataFrame) -> DataFrame:
-    return panel.select(*ROUTE, DAY, DEMAND, *[c.alias(n) for n, c in lag_columns((1,)).items()])
+def previous_day_lag(series: DataFrame) -> DataFrame:
+    return lag_features(series, (1,))
 
 
-def rolling_std(panel: DataFrame, window: int = 7) -> DataFrame:
-    return panel.select(*ROUTE, DAY, *[c.alias(n) for n, c in rolling_std_columns((window,)).items()])
+def rolling_std(series: DataFrame, window: int = 7) -> DataFrame:
+    return _days(series).select(*ROUTE, DAY, *_named(rolling_std_columns((window,))))
 
 
-def calendar_features(days: DataFrame) -> DataFrame:
-    """The eight calendar columns for every row of a frame with a ``day`` column."""
-    return days.select(DAY, *[c.alias(n) for n, c in calendar_feature_columns(F.col(DAY)).items()])
+def calendar_features(days: DataFrame, special_days: SpecialDays = SpecialDays()) -> DataFrame:
+    """A frame with a ``day`` column, with the eight calendar columns added."""
+    return days.withColumns(calendar_feature_columns(F.col(DAY), special_days))
 
 
-def feature_table(panel: DataFrame, warmup: int = WARMUP_DAYS) -> DataFrame:
+def feature_table(
+    series: DataFrame, warmup: int = WARMUP_DAYS, special_days: SpecialDays = SpecialDays()
+) -> DataFrame:
     """Dense demand with the 14 model features, the first ``warmup`` days removed.
 
     Only the warm-up days are dropped: each route keeps every later day, with
     zero demand on days without records.
     """
-    features = {**lag_columns(), **rolling_mean_columns()}
-    windowed = panel.select(*ROUTE, DAY, DAY_INDEX, DEMAND, *[c.alias(n) for n, c in features.items()])
-    calendar = calendar_feature_columns(F.col(DAY))
-    return windowed.where(F.col(DAY_INDEX) >= warmup).select(
+    calendar = calendar_feature_columns(F.col(DAY), special_days)
+    return _days(series).where(F.col(DAY_INDEX) >= warmup).select(
         *ROUTE, DAY, F.col(DEMAND).cast("double").alias(DEMAND),
-        *[F.col(n) for n in features], *[calendar[n].alias(n) for n in CALENDAR_FEATURES],
+        *_named(lag_columns()), *_named(rolling_mean_columns()), *[calendar[n].alias(n) for n in CALENDAR_FEATURES],
     )
 
 

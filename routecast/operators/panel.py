@@ -16,7 +16,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import Window
 
 from routecast.columns import DAY, DEMAND, DESTINATION, ORIGIN, ROUTE
 
@@ -206,11 +205,6 @@ def append_forecast(panel: DataFrame, forecast: DataFrame, value: str = "forecas
     return history_part.unionByName(future_part)
 
 
-def route_window() -> Window:
-    """Rows of one route in day order."""
-    return Window.partitionBy(*ROUTE).orderBy(DAY)
-
-
 # Headers of the forecast table in the operations system's own language:
 # origin transfer hub, destination transfer hub, date, forecast desi.
 NATIVE_FORECAST_HEADERS = ("Çıkış Transfer Merkezi", "Varış Transfer Merkezi", "Tarih", "Tahmini Desi")

@@ -4,16 +4,19 @@ Each job takes a SparkSession and the folder that holds ``desi_records``
 (raw demand history), ``desi_actuals`` (the demand that followed the history)
 and ``transfer_hubs`` (hub master data) as Parquet tables, and returns a
 DataFrame. Jobs that publish a result (the clean history and the forecasts)
-write it to the session's shared output folder, replacing earlier output, and
-return the written table.
+write it to the session's shared output folder or to the ``output`` given,
+replacing earlier output, and return the written table.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from routecast.columns import DAY, DEMAND, FORECAST, ROUTE, WARMUP_DAYS
+from routecast.functions.calendar import SpecialDays
 from routecast.operators import additive, metrics, network, panel, quality, recursive
 from routecast.operators import baseline as base
 from routecast.operators import features as feat
@@ -25,7 +28,6 @@ from routecast.sources.storage import (
     shared_dir,
     table_path,
     write_and_read,
-    write_table,
 )
 from routecast.session import ship_library
 from routecast.streaming import ingest
@@ -41,7 +43,7 @@ MIN_BOOSTED_DAYS = 36
 TARGET_WEEK = ("2026-05-11", "2026-05-17")
 # Version of the stream queries' shape; a new shape starts new checkpoints
 # instead of resuming state written by an incompatible one.
-STREAM_LAYOUT = 1
+STREAM_LAYOUT = 2
 
 
 def history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,6 +61,11 @@ def _totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return lineage_cut(panel.route_day_totals(history(spark, data_dir)))
 
 
+def _publish(df: DataFrame, name: str, data_dir: str, output: str | None, order_by=None) -> DataFrame:
+    """Publish a job's result at ``output``, or at the place kept for it in the shared folder."""
+    return write_and_read(df, output or output_path(df.sparkSession, name, data_dir), order_by=order_by)
+
+
 def _totals_and_bounds(spark: SparkSession, data_dir: str):
     totals = _totals(spark, data_dir)
     return totals, panel.date_bounds(totals)
@@ -72,9 +79,9 @@ def _series(spark: SparkSession, data_dir: str):
 # ---------------------------------------------------------------- history
 
 
-def history_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def history_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Clean the raw history and publish it as the clean history table."""
-    return write_and_read(history(spark, data_dir), output_path(spark, "clean_history", data_dir))
+    return _publish(history(spark, data_dir), "clean_history", data_dir, output)
 
 
 def daily_demand(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,8 +90,11 @@ def daily_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def date_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """First and last history day and the number of calendar days between."""
-    return panel.date_bounds(_totals(spark, data_dir))
+    """First and last history day and the number of calendar days between.
+
+    One global aggregate over the dates of the history; nothing is grouped.
+    """
+    return panel.date_bounds(history(spark, data_dir))
 
 
 def history_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,16 +177,29 @@ def base_levels(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- baseline forecast
 
 
-def compute_baseline_forecast(spark: SparkSession, data_dir: str, horizon: int = BASELINE_HORIZON) -> DataFrame:
+def compute_baseline_forecast(
+    spark: SparkSession, data_dir: str, horizon: int = BASELINE_HORIZON
+) -> DataFrame:
     """The baseline forecast, unwritten and unordered."""
     totals, bounds = _totals_and_bounds(spark, data_dir)
     return base.baseline_forecast(totals, bounds, horizon)
 
 
-def baseline_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the 31-day baseline forecast, ordered by day, origin, destination."""
-    forecast = panel.sort_by_day(compute_baseline_forecast(spark, data_dir))
-    return write_and_read(forecast, output_path(spark, "baseline_forecast", data_dir), order_by=[DAY, *ROUTE])
+def baseline_forecast(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    horizon: int = BASELINE_HORIZON,
+    headers: Sequence[str] | None = None,
+) -> DataFrame:
+    """Publish the baseline forecast, ordered by day, origin, destination.
+
+    ``headers`` names the four published columns, for example
+    :data:`routecast.operators.panel.NATIVE_FORECAST_HEADERS`.
+    """
+    forecast = panel.forecast_layout(compute_baseline_forecast(spark, data_dir, horizon), headers)
+    origin, destination, day, _ = forecast.columns
+    return _publish(forecast, "baseline_forecast", data_dir, output, [f"`{c}`" for c in (day, origin, destination)])
 
 
 def target_week_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -212,7 +235,7 @@ def baseline_forecast_deduplicated(spark: SparkSession, data_dir: str) -> DataFr
     raw = _raw(spark, data_dir)
     # Only the four bound columns and the record key travel through the de-duplicating shuffle.
     raw = quality.one_row_per_record(raw.select(*raw.columns[:4], quality.RECORD_KEY))
-    totals = panel.route_day_totals(clean_history(raw))
+    totals = lineage_cut(panel.route_day_totals(clean_history(raw)))
     return base.baseline_forecast(totals, panel.date_bounds(totals), BASELINE_HORIZON)
 
 
@@ -228,11 +251,9 @@ def history_quality_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.quality_counts(_raw(spark, data_dir))
 
 
-def history_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def history_quarantine(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Defective records with their reason, published apart from the clean history."""
-    return write_and_read(
-        quality.quarantine(_raw(spark, data_dir)), output_path(spark, "history_quarantine", data_dir)
-    )
+    return _publish(quality.quarantine(_raw(spark, data_dir)), "history_quarantine", data_dir, output)
 
 
 def duplicate_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -253,49 +274,45 @@ def hub_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- features
 
 
-def _panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    return panel.dense_panel(_series(spark, data_dir))
-
-
 def lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Demand 7, 14, 21 and 28 days earlier on every dense route-day."""
-    return feat.lag_features(_panel(spark, data_dir))
+    return feat.lag_features(_series(spark, data_dir))
 
 
 def rolling_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean demand of the previous 7 and 14 days on every dense route-day."""
-    return feat.rolling_means(_panel(spark, data_dir))
+    return feat.rolling_means(_series(spark, data_dir))
 
 
 def previous_day_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Demand of the previous day on every dense route-day."""
-    return feat.previous_day_lag(_panel(spark, data_dir))
+    return feat.previous_day_lag(_series(spark, data_dir))
 
 
 def rolling_std(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sample standard deviation of the previous 7 days on every dense route-day."""
-    return feat.rolling_std(_panel(spark, data_dir), 7)
+    return feat.rolling_std(_series(spark, data_dir), 7)
 
 
 def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calendar features of every history day."""
-    return feat.calendar_features(history_calendar(spark, data_dir))
+    return feat.calendar_features(history_calendar(spark, data_dir).select(DAY))
 
 
 def horizon_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calendar features of the 30 days after the history."""
-    return feat.calendar_features(panel.horizon_calendar(date_bounds(spark, data_dir), BOOSTED_HORIZON))
+    return feat.calendar_features(panel.horizon_calendar(date_bounds(spark, data_dir), BOOSTED_HORIZON).select(DAY))
 
 
 def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model table: dense demand with its 14 features, warm-up days removed."""
-    return feat.feature_table(_panel(spark, data_dir))
+    return feat.feature_table(_series(spark, data_dir))
 
 
 def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model row labelled 'train' or 'validate' (the last seven days)."""
     totals, bounds = _totals_and_bounds(spark, data_dir)
-    table = feat.feature_table(panel.dense_panel(panel.route_series(totals, bounds)))
+    table = feat.feature_table(panel.route_series(totals, bounds))
     return feat.holdout_split(table, bounds).select(*ROUTE, DAY, "split")
 
 
@@ -328,7 +345,7 @@ def seasonal_naive_recursive_forecast(spark: SparkSession, data_dir: str) -> Dat
 def holdout_naive_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holdout error of the same-weekday-last-week predictor."""
     totals, bounds = _totals_and_bounds(spark, data_dir)
-    table = feat.holdout_split(feat.feature_table(panel.dense_panel(panel.route_series(totals, bounds))), bounds)
+    table = feat.holdout_split(feat.feature_table(panel.route_series(totals, bounds)), bounds)
     held = table.where(F.col("split") == "validate")
     return metrics.error_summary(
         held, DEMAND, "lag_7", count_name="rows", nonzero_name="nonzero_rows"
@@ -400,14 +417,17 @@ class BoostedRun:
     set and kept in the shared model store.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, trees: int = mdl.TREES):
-        self.spark = spark
+    def __init__(
+        self, spark: SparkSession, data_dir: str, trees: int = mdl.TREES, special_days: SpecialDays = SpecialDays()
+    ):
+        self.spark, self.data_dir, self.special_days = spark, data_dir, special_days
         totals, bounds = _totals_and_bounds(spark, data_dir)
+        self.totals = totals
         # 28 warm-up days, training days and the 7-day holdout.
         _require_days(bounds, MIN_BOOSTED_DAYS, "the boosted forecast")
         self.bounds = bounds
         self.series = lineage_cut(panel.route_series(totals, bounds))
-        self.table = feat.holdout_split(feat.feature_table(panel.dense_panel(self.series)), bounds)
+        self.table = feat.holdout_split(feat.feature_table(self.series, special_days=special_days), bounds)
         train = self.table.where(F.col("split") == "train")
         self.model = mdl.fit_or_load(train, f"{shared_dir(spark)}/models", trees=trees)
 
@@ -420,10 +440,16 @@ class BoostedRun:
 
     def forecast(self, horizon: int = BOOSTED_HORIZON) -> DataFrame:
         state = feat.recursion_state(self.series)
-        return recursive.recursive_forecast(state, mdl.model_scorer(self.model), horizon).select(
+        scorer = mdl.model_scorer(self.model)
+        return recursive.recursive_forecast(state, scorer, horizon, special_days=self.special_days).select(
             *ROUTE, DAY, FORECAST
         )
 
+    def scored_forecast(self, horizon: int = BOOSTED_HORIZON) -> DataFrame:
+        """The forecast, after the scores of the holdout have been published."""
+        _publish(self.holdout_scores(), "boosted_holdout_scores", self.data_dir, None)
+        return self.forecast(horizon)
+
     def importance(self) -> DataFrame:
         return mdl.feature_importance(self.spark, self.model)
 
@@ -438,34 +464,37 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return BoostedRun(spark, data_dir).importance()
 
 
-def compute_boosted_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 30-day boosted forecast, unwritten; scores the holdout first."""
-    run = BoostedRun(spark, data_dir)
-    write_table(run.holdout_scores(), output_path(spark, "boosted_holdout_scores", data_dir))
-    return run.forecast()
-
-
-def boosted_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the 30-day boosted forecast, ordered by origin, destination, day."""
-    forecast = panel.sort_by_route(compute_boosted_forecast(spark, data_dir))
-    return write_and_read(forecast, output_path(spark, "boosted_forecast", data_dir), order_by=[*ROUTE, DAY])
+def boosted_forecast(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    horizon: int = BOOSTED_HORIZON,
+    headers: Sequence[str] | None = None,
+    trees: int = mdl.TREES,
+    special_days: SpecialDays = SpecialDays(),
+) -> DataFrame:
+    """Publish the boosted forecast, ordered by origin, destination, day."""
+    run = BoostedRun(spark, data_dir, trees, special_days)
+    forecast = panel.forecast_layout(run.scored_forecast(horizon), headers)
+    return _publish(forecast, "boosted_forecast", data_dir, output, [f"`{c}`" for c in forecast.columns[:3]])
 
 
-def boosted_target_week(spark: SparkSession, data_dir: str) -> DataFrame:
+def boosted_target_week(spark: SparkSession, data_dir: str, trees: int = mdl.TREES) -> DataFrame:
     """The boosted forecast for the planning week 11-17 May 2026."""
-    return panel.forecast_window(compute_boosted_forecast(spark, data_dir), *TARGET_WEEK)
+    return panel.forecast_window(BoostedRun(spark, data_dir, trees).scored_forecast(), *TARGET_WEEK)
 
 
-def boosted_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+def boosted_accuracy(spark: SparkSession, data_dir: str, trees: int = mdl.TREES) -> DataFrame:
     """Pooled error of the 30-day boosted forecast against the demand that followed."""
-    scored = with_actuals(compute_boosted_forecast(spark, data_dir), _actual_daily(spark, data_dir))
+    scored = with_actuals(BoostedRun(spark, data_dir, trees).scored_forecast(), _actual_daily(spark, data_dir))
     return metrics.accuracy_row(scored, "actual", FORECAST)
 
 
-def method_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def method_comparison(spark: SparkSession, data_dir: str, trees: int = mdl.TREES) -> DataFrame:
     """Baseline, boosted and actual demand side by side for the 30 shared days."""
-    boosted = compute_boosted_forecast(spark, data_dir).withColumnRenamed(FORECAST, "boosted")
-    baseline = compute_baseline_forecast(spark, data_dir).withColumnRenamed(FORECAST, "baseline")
+    run = BoostedRun(spark, data_dir, trees)
+    boosted = run.scored_forecast().withColumnRenamed(FORECAST, "boosted")
+    baseline = base.baseline_forecast(run.totals, run.bounds, BASELINE_HORIZON).withColumnRenamed(FORECAST, "baseline")
     both = baseline.join(boosted, [*ROUTE, DAY], "inner")
     return with_actuals(both, _actual_daily(spark, data_dir)).select(*ROUTE, DAY, "baseline", "boosted", "actual")
 

@@ -1,4 +1,4 @@
--- Baseline forecast rows above twice their route's largest daily demand of the last 28 calendar days.
+-- Baseline forecast rows above twice their route's largest daily demand of the last 28 calendar days, where that is above zero.
 SELECT b.origin, b.destination, b.day, b.forecast, p.recent_peak
 FROM baseline b
 JOIN (
@@ -7,4 +7,4 @@ JOIN (
     WHERE d.day > bo.last_day - least(28, bo.days)
     GROUP BY d.origin, d.destination
 ) p ON p.origin = b.origin AND p.destination = b.destination
-WHERE b.forecast > 2 * p.recent_peak
+WHERE p.recent_peak > 0 AND b.forecast > 2 * p.recent_peak

@@ -8,6 +8,8 @@ import zipfile
 
 from pyspark.sql import SparkSession
 
+from routecast.sources.storage import OUTPUT_SETTING
+
 
 def build_session(
     master: str | None = None,
@@ -19,7 +21,8 @@ def build_session(
     """Create or reuse a session with adaptive execution and a UTC clock.
 
     ``checkpoint_dir`` is applied only when the cluster names no checkpoint
-    folder of its own; it must be a folder every executor can reach.
+    folder of its own; it must be a folder every executor can reach. Job outputs
+    then go there too, unless ``routecast.output.dir`` names another place.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -45,6 +48,8 @@ def build_session(
         "spark.checkpoint.dir", None
     ):
         spark.sparkContext.setCheckpointDir(checkpoint_dir)
+        if not spark.conf.get(OUTPUT_SETTING, None):
+            spark.conf.set(OUTPUT_SETTING, f"{checkpoint_dir.rstrip('/')}/routecast")
     ship_library(spark)
     return spark
 

@@ -1,8 +1,8 @@
 """Reading and cleaning raw demand history.
 
 The raw history is any table whose first four columns are, by position, the
-origin hub, the destination hub, the ship date and the demand. Other columns
-are ignored. Cleaning follows one set of rules everywhere in the library:
+origin hub, the destination hub, the ship date and the demand, or one whose
+headers for these four are given. Other columns are ignored. Cleaning follows one set of rules everywhere in the library:
 
 * hubs are cast to text and stripped of outer Unicode white space; case and
   inner text are kept, so an upper-cased name or a hub code is its own hub;
@@ -43,8 +43,15 @@ def read_table(spark: SparkSession, path: str, fmt: str = "parquet", **options)
     return reader.load(path)
 
 
-def bind_columns(raw: DataFrame, names: Sequence[str] = HISTORY_COLUMNS) -> DataFrame:
-    """Keep the first four columns and give them the history names, by position."""
+def bind_columns(
+    raw: DataFrame, names: Sequence[str] = HISTORY_COLUMNS, headers: Sequence[str] | None = None
+) -> DataFrame:
+    """Keep the first four columns, or those under ``headers``, and give them the history names."""
+    if headers is not None:
+        missing = [h for h in headers if h not in raw.columns]
+        if missing or len(headers) != len(names):
+            raise ValueError(f"demand history needs one header for each of {names}; not found: {missing}")
+        return raw.select([raw[f"`{h}`"].alias(name) for h, name in zip(headers, names)])
     if len(raw.columns) < len(names):
         raise ValueError(
             f"demand history needs at least {len(names)} columns "
@@ -66,10 +73,12 @@ def _day_column(df: DataFrame, fmt: str | None):
     return F.to_date(col.cast("string"), fmt) if fmt else F.to_date(col.cast("string"))
 
 
-def clean_history(raw: DataFrame, date_format: str | None = None) -> DataFrame:
+def clean_history(
+    raw: DataFrame, date_format: str | None = None, headers: Sequence[str] | None = None
+) -> DataFrame:
     """Bind, type and clean raw history into (origin, destination, day, demand)."""
     # Dropping missing hubs on the raw columns lets the scan push the test down.
-    bound = bind_columns(raw).where(F.col(ORIGIN).isNotNull() & F.col(DESTINATION).isNotNull())
+    bound = bind_columns(raw, headers=headers).where(F.col(ORIGIN).isNotNull() & F.col(DESTINATION).isNotNull())
     demand_type = bound.schema[DEMAND].dataType
     return bound.select(
         strip_outer_whitespace(F.col(ORIGIN)).alias(ORIGIN),
@@ -79,6 +88,8 @@ def clean_history(raw: DataFrame, date_format: str | None = None) -> DataFrame:
     )
 
 
-def load_history(spark: SparkSession, path: str, fmt: str = "parquet", **options) -> DataFrame:
-    """Read and clean a demand history table."""
-    return clean_history(read_table(spark, path, fmt, **options))
+def load_history(
+    spark: SparkSession, path: str, fmt: str = "parquet", headers: Sequence[str] | None = None, **options
+) -> DataFrame:
+    """Read and clean a demand history table, bound by position or by ``headers``."""
+    return clean_history(read_table(spark, path, fmt, **options), headers=headers)

@@ -12,8 +12,8 @@ Two jobs:
   and the defective records (one row per record) to a quarantine table,
   both through Spark's exactly-once file sink.
 * :func:`maintain_daily_totals` keeps route-day demand totals in a state
-  store and upserts the changed route-days into a versioned totals table
-  after every micro-batch.
+  store and appends the changed route-days to a totals table after every
+  micro-batch.
 """
 
 from __future__ import annotations
@@ -27,6 +27,7 @@ from routecast.operators.quality import RECORD_KEY, defect_reason
 from routecast.sources.history import clean_history
 
 RECORDS = "records"
+BATCH = "batch"
 KEYS = [*ROUTE, DAY]
 
 
@@ -104,34 +105,16 @@ def ingest_history(
     return queries
 
 
-def _pointer(table: str) -> str:
-    return f"{table.rstrip('/')}/_latest"
-
-
-def _version(table: str, batch_id: int) -> str:
-    return f"{table.rstrip('/')}/version={batch_id}"
-
-
 def read_daily_totals(spark: SparkSession, table: str) -> DataFrame:
     """The current route-day totals of a table kept by :func:`maintain_daily_totals`."""
-    latest = spark.read.json(_pointer(table)).first()["version"]
-    return spark.read.parquet(_version(table, int(latest)))
+    newest = F.max_by(F.struct(DEMAND, RECORDS), BATCH).alias("newest")
+    return spark.read.parquet(table).groupBy(*KEYS).agg(newest).select(*KEYS, "newest.*")
 
 
-def _upsert(table: str):
+def _append(table: str):
     def write_batch(changed: DataFrame, batch_id: int) -> None:
-        spark = changed.sparkSession
-        if batch_id > 0:
-            previous = spark.read.parquet(_version(table, batch_id - 1))
-            kept = previous.join(changed.select(*KEYS), KEYS, "left_anti")
-            current = kept.unionByName(changed)
-        else:
-            current = changed
-        # A replayed batch rewrites its own version from the same inputs.
-        current.write.mode("overwrite").parquet(_version(table, batch_id))
-        spark.createDataFrame([(batch_id,)], "version long").coalesce(1).write.mode("overwrite").json(
-            _pointer(table)
-        )
+        # A replayed batch has the same totals again, so its repeated rows change nothing.
+        changed.withColumn(BATCH, F.lit(batch_id).cast("long")).write.mode("append").parquet(table)
 
     return write_batch
 
@@ -148,16 +131,15 @@ def maintain_daily_totals(
 
     Dated clean rows are summed per route and day in the state store (no
     watermark, so arbitrarily late rows still count). Each micro-batch emits
-    the route-days it changed with their running totals, and they replace the
-    earlier rows of those route-days in a new version of the table. Versions
-    are named by batch id, so a replayed batch rewrites the same version.
+    only the route-days it changed, with their running totals and the number of
+    the batch; :func:`read_daily_totals` takes the newest row of each.
     """
     clean = clean_history(read_arrivals(spark, source, max_files_per_trigger)).where(F.col(DAY).isNotNull())
     totals = clean.groupBy(*KEYS).agg(F.sum(DEMAND).alias(DEMAND), F.count(F.lit(1)).alias(RECORDS))
     writer = (
         totals.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(_upsert(table))
+        .foreachBatch(_append(table))
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     query = writer.start()

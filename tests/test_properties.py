@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from routecast.operators import baseline as base
 from routecast.operators import features as feat
 from routecast.operators import panel
-from routecast.operators.model import collapse_identical_rows, train_demand_model
+from routecast.operators.model import collapse_identical_rows, fit_or_load
 from routecast.sources.history import clean_history
 
 RAW_SCHEMA = "origin_hub string, destination_hub string, ship_date timestamp_ntz, total_desi string"
@@ -82,7 +82,7 @@ def test_features_never_look_ahead_or_across_routes(spark):
         bounds = panel.date_bounds(_totals(spark, rows))
         return {
             (r.origin, r.destination, r.day): tuple(r)[3:]
-            for r in feat.feature_table(panel.dense_panel(panel.route_series(totals, bounds))).collect()
+            for r in feat.feature_table(panel.route_series(totals, bounds)).collect()
         }
 
     before, after = table(rows), table(changed)
@@ -96,7 +96,7 @@ def test_collapsing_rows_keeps_every_row_as_weight(spark):
     rows = _random_rows()
     totals = _totals(spark, rows)
     bounds = panel.date_bounds(totals)
-    table = feat.feature_table(panel.dense_panel(panel.route_series(totals, bounds)))
+    table = feat.feature_table(panel.route_series(totals, bounds))
     collapsed = collapse_identical_rows(table)
     assert collapsed.agg(F.sum("weight")).first()[0] == table.count()
 
@@ -112,10 +112,10 @@ def test_model_learns_a_planted_weekly_pattern(spark):
             rows.append((f"H{route}", "Merkez", dt.datetime.combine(day, dt.time(8)), f"{level + rng.gauss(0, 2):.2f}"))
     totals = _totals(spark, rows)
     bounds = panel.date_bounds(totals)
-    table = feat.holdout_split(feat.feature_table(panel.dense_panel(panel.route_series(totals, bounds))), bounds)
+    table = feat.holdout_split(feat.feature_table(panel.route_series(totals, bounds)), bounds)
     train = table.where(F.col("split") == "train")
     held = table.where(F.col("split") == "validate")
-    model = train_demand_model(train, trees=20)
+    model = fit_or_load(train, None, trees=20)
     scored = model.transform(held)
     mean = train.agg(F.avg("demand")).first()[0]
     model_mae = scored.agg(F.avg(F.abs(F.col("demand") - F.col("prediction")))).first()[0]

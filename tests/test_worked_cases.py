@@ -115,7 +115,7 @@ def _panel_40(spark, extra_route=False):
 @pytest.mark.parametrize("extra_route", [False, True])
 def test_features_and_split(spark, extra_route):
     series, bounds = _panel_40(spark, extra_route)
-    table = feat.holdout_split(feat.feature_table(panel.dense_panel(series)), bounds)
+    table = feat.holdout_split(feat.feature_table(series), bounds)
     rows = table.where((F.col("origin") == "A")).orderBy("day").collect()
     assert len(rows) == 12
     first = rows[0]
@@ -216,13 +216,17 @@ def test_forecast_peaks_count_empty_days_as_zero(spark):
     # An undated row with a large demand stays out of the recent window.
     faded.append(("A", "C", None, "900"))
     negative = [("C", "A", dt.datetime.combine(MONDAY + dt.timedelta(days=34), dt.time()), "-5")]
-    totals = panel.route_day_totals(clean_history(_raw(spark, steady + faded + negative)))
+    # One small delivery at the end of a route that once was busy.
+    revived = _series_rows([100] * 7 + [0] * 27 + [1], route=("A", "D"))
+    totals = panel.route_day_totals(clean_history(_raw(spark, steady + faded + negative + revived)))
     bounds = panel.date_bounds(totals)
     peaks = {(r.origin, r.destination): r.recent_peak for r in base.recent_peaks(totals, bounds).collect()}
-    assert peaks == {("A", "B"): 30.0, ("A", "C"): 0.0, ("C", "A"): 0.0}
+    assert peaks == {("A", "B"): 30.0, ("A", "C"): 0.0, ("C", "A"): 0.0, ("A", "D"): 1.0}
     alerts = base.forecast_peaks(base.baseline_forecast(totals, bounds, 7), base.recent_peaks(totals, bounds))
-    got = sorted((r.origin, r.destination, r.forecast, r.recent_peak) for r in alerts.collect())
-    assert got == [("A", "C", 6.0, 0.0)] * 7
+    got = alerts.collect()
+    # A silent route has a forecast too (6.0 a day), but no peak that it could exceed.
+    assert {(r.origin, r.destination, r.recent_peak) for r in got} == {("A", "D", 1.0)}
+    assert len(got) == 7 and all(r.forecast > 2 for r in got)
 
 
 def test_hub_opening_gaps(spark):
