@@ -126,8 +126,9 @@ def _numbered(rows: DataFrame, large_bytes: int, large: DataFrame, parts: int, s
         .join(F.broadcast(large), ["old_shard", "rank"])
         .drop("rank")
     )
-    place = Window.partitionBy("old_shard", "block", "shard").orderBy(*order)
-    return moved.unionByName(single).withColumn("place", F.row_number().over(place) - 1)
+    # Numbered before the union, where both sides still lie by old shard: texts are not shuffled again.
+    place = F.row_number().over(Window.partitionBy("old_shard", "block", "shard").orderBy(*order)) - 1
+    return moved.withColumn("place", place).unionByName(single.withColumn("place", place))
 
 
 def reshard(
@@ -217,12 +218,13 @@ def reshard(
         F.broadcast(first), ["shard", "old_shard", "block"]
     )
     placed = placed.select("row.*", "old_shard", "shard", (F.col("first") + F.col("place")).cast("long").alias("slot"))
-    written = placed.where(F.col("shard").isin(changed))
+    # A shard changes together with those it trades with, so the old number tells as well and is known before the shuffle.
+    written = placed.where(F.col("old_shard").isin(changed))
     written.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(target)
     result = spark.read.schema(placed.schema).parquet(target).select(placed.columns)
     if sizes_only.where(~F.col("old_shard").isin(changed)).isEmpty():
         return result
-    return result.unionByName(placed.where(~F.col("shard").isin(changed)))
+    return result.unionByName(placed.where(~F.col("old_shard").isin(changed)))
 
 
 def file_shard(shards: int) -> Column:
