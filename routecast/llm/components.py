@@ -35,16 +35,16 @@ def connected_components(links: DataFrame) -> DataFrame:
     """(node, component) of every node in ``links``, a table of two integer columns.
 
     ``component`` is the smallest node that can be reached. Links may repeat,
-    point either way or join a node to itself. The large-star and small-star
+    point either way or join a node to itself; those with a null are ignored. The large-star and small-star
     steps alternate until nothing moves; the number of rounds grows with the
     logarithm of the longest chain. A node's links are only ever summed up by
     their minimum, so a hub needs no task of its own, and each round is kept
     in the checkpoint folder, so a lost executor repeats one round at most.
     """
     first, second = links.columns[:2]
-    links = links.select(
+    links = links.dropna(subset=[first, second]).select(
         F.greatest(first, second).alias("a"), F.least(first, second).alias("b")
-    ).where("a is not null and b is not null").distinct()
+    ).distinct()
     links = lineage_cut(links)
     nodes = links.where("a = b").select("a")
     links = links.where("a <> b")
