@@ -105,3 +105,50 @@ def hub_opening_gaps(totals: DataFrame, bounds: DataFrame, hubs: DataFrame) -> D
     return gaps.where(F.col("days_before_opening") > 0).withColumn(
         "padded_share", F.col("padded_days") / F.col("calendar_days")
     )
+
+
+def hub_capacity_alerts(forecast: DataFrame, hubs: DataFrame, lines: DataFrame) -> DataFrame:
+    """Hub-days whose inbound plus outbound forecast exceeds what the hub's sorting lines handle per day.
+
+    Forecast rows are summed per hub text and day before hubs are looked up.
+    Hubs without lines have no known capacity and raise no alert.
+    """
+    nothing = F.lit(0.0)
+    sides = F.array(
+        F.struct(F.col(DESTINATION).alias("hub_text"), F.col(FORECAST).alias("inbound"), nothing.alias("outbound")),
+        F.struct(F.col(ORIGIN).alias("hub_text"), nothing.alias("inbound"), F.col(FORECAST).alias("outbound")),
+    )
+    loads = F.sum("inbound").alias("inbound"), F.sum("outbound").alias("outbound")
+    by_text = forecast.select(DAY, F.inline(sides)).groupBy("hub_text", DAY).agg(*loads)
+    by_hub = by_text.join(hub_lookup(hubs).select("hub_text", "hub_id"), "hub_text").groupBy("hub_id", DAY).agg(*loads)
+    capacity = lines.groupBy("hub_id").agg(F.sum("daily_capacity").alias("capacity"))
+    return (
+        by_hub.join(capacity, "hub_id")
+        .where(F.col("inbound") + F.col("outbound") > F.col("capacity"))
+        .join(hubs.select("hub_id", "hub_name"), "hub_id")
+        .select("hub_id", "hub_name", DAY, "inbound", "outbound", "capacity")
+    )
+
+
+def hub_forecast_ranges(forecast: DataFrame, scored: DataFrame) -> DataFrame:
+    """Each origin's daily forecast with the 10% and 90% places of its past daily errors added.
+
+    ``scored`` holds past forecast rows with the ``actual`` demand; an origin
+    has one error for each past forecast day, so its list of errors is short.
+    """
+    daily = scored.groupBy(ORIGIN, DAY).agg(F.sum(F.col("actual") - F.col(FORECAST)).alias("error"))
+    past = daily.groupBy(ORIGIN).agg(F.sort_array(F.collect_list("error")).alias("past"))
+    place = lambda tenths: F.get("past", F.expr(f"cast(({tenths} * size(past) + 9) div 10 - 1 as int)"))
+    bound = lambda tenths: F.when(
+        F.col("past").isNotNull(), F.round(F.greatest(F.lit(0.0), F.col(FORECAST) + place(tenths)), 2)
+    )
+    return (
+        forecast.groupBy(ORIGIN, DAY)
+        .agg(F.sum(FORECAST).alias(FORECAST))
+        .join(past, ORIGIN, "left")
+        .select(
+            ORIGIN, DAY, FORECAST, bound(1).alias("low"), bound(9).alias("high"),
+            F.coalesce(F.size("past"), F.lit(0)).cast("bigint").alias("errors"),
+        )
+        .withColumn("errors", F.greatest("errors", F.lit(0)))
+    )

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from routecast.columns import DAY, DEMAND, FORECAST, ROUTE, WARMUP_DAYS
 from routecast.functions.calendar import SpecialDays
-from routecast.operators import additive, metrics, network, panel, quality, recursive
+from routecast.operators import additive, diagnosis, metrics, network, panel, quality, recursive
 from routecast.operators import baseline as base
 from routecast.operators import features as feat
 from routecast.operators import model as mdl
@@ -35,12 +35,20 @@ from routecast.streaming import ingest
 HISTORY = "desi_records"
 ACTUALS = "desi_actuals"
 HUBS = "transfer_hubs"
+LINES = "hub_lines"
 
 BASELINE_HORIZON = 31
 BOOSTED_HORIZON = 30
 # 28 warm-up days, at least one training day and the 7-day holdout.
 MIN_BOOSTED_DAYS = 36
 TARGET_WEEK = ("2026-05-11", "2026-05-17")
+# Holidays and campaigns inside the history of 2024 to 2026.
+HISTORY_SPECIAL_DAYS = SpecialDays(
+    movable_holidays=(
+        ("2025-03-29", "2025-04-01"), ("2025-06-05", "2025-06-09"), ("2026-03-19", "2026-03-22"), ("2026-05-26", "2026-05-30"),
+    ),
+    campaigns=(("2025-11-08", "2025-11-14"), ("2025-11-23", "2025-11-30")),
+)
 # Version of the stream queries' shape; a new shape starts new checkpoints
 # instead of resuming state written by an incompatible one.
 STREAM_LAYOUT = 2
@@ -538,3 +546,39 @@ def hub_opening_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Routes padded with zero days from before their later hub opened."""
     totals, bounds = _totals_and_bounds(spark, data_dir)
     return network.hub_opening_gaps(totals, bounds, _raw(spark, data_dir, HUBS))
+
+
+def hub_capacity_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hub-days whose baseline forecast exceeds the hub's daily handling capacity."""
+    forecast = compute_baseline_forecast(spark, data_dir)
+    return network.hub_capacity_alerts(forecast, _raw(spark, data_dir, HUBS), _raw(spark, data_dir, LINES))
+
+
+def hub_forecast_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Low and high outbound demand around each origin's baseline forecast, from its errors of the last eight weeks."""
+    totals, bounds = _totals_and_bounds(spark, data_dir)
+    actual = panel.daily_demand(totals).select(*ROUTE, DAY, F.col(DEMAND).alias("actual"))
+    scored = with_actuals(base.backtest_forecast(totals, bounds, folds=8, horizon=7), actual)
+    return network.hub_forecast_ranges(base.baseline_forecast(totals, bounds, BASELINE_HORIZON), scored)
+
+
+# ---------------------------------------------------------------- diagnosis
+
+
+def demand_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each route's demand as smooth, erratic, intermittent or lumpy."""
+    return diagnosis.demand_patterns(*_totals_and_bounds(spark, data_dir))
+
+
+def demand_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records whose demand is implausibly high for their route."""
+    raw = _raw(spark, data_dir)
+    raw = quality.one_row_per_record(raw.select(*raw.columns[:4], quality.RECORD_KEY))
+    return diagnosis.demand_outliers(lineage_cut(clean_history(raw, keep=[quality.RECORD_KEY])))
+
+
+def special_day_effects(
+    spark: SparkSession, data_dir: str, special_days: SpecialDays = HISTORY_SPECIAL_DAYS
+) -> DataFrame:
+    """How far each holiday and campaign day moved every origin hub's demand."""
+    return diagnosis.special_day_effects(*_totals_and_bounds(spark, data_dir), special_days)

@@ -76,4 +76,24 @@ baseline AS (
     FROM route_stats s CROSS JOIN horizon h
     LEFT JOIN weekday_means w ON w.origin = s.origin AND w.destination = s.destination
         AND w.weekday = isodow(h.day) - 1
+),
+record_history AS (
+    SELECT DISTINCT r.record_id,
+           trim(CAST(r.origin_hub AS VARCHAR), ws.chars) AS origin,
+           trim(CAST(r.destination_hub AS VARCHAR), ws.chars) AS destination,
+           CAST(r.ship_date AS DATE) AS day,
+           CASE WHEN regexp_full_match(r.total_desi, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')
+                THEN TRY_CAST(r.total_desi AS DOUBLE) ELSE 0.0 END AS demand
+    FROM desi_records r, ws
+    WHERE r.origin_hub IS NOT NULL AND r.destination_hub IS NOT NULL
+),
+special AS (
+    SELECT day, CASE
+        WHEN strftime(day, '%m-%d') IN ('01-01', '04-23', '05-01', '05-19', '07-15', '08-30', '10-29')
+            OR day BETWEEN DATE '2025-03-29' AND DATE '2025-04-01' OR day BETWEEN DATE '2025-06-05' AND DATE '2025-06-09'
+            OR day BETWEEN DATE '2026-03-19' AND DATE '2026-03-22' OR day BETWEEN DATE '2026-05-26' AND DATE '2026-05-30'
+            THEN 'holiday'
+        WHEN day BETWEEN DATE '2025-11-08' AND DATE '2025-11-14' OR day BETWEEN DATE '2025-11-23' AND DATE '2025-11-30'
+            THEN 'campaign' END AS kind
+    FROM calendar WHERE kind IS NOT NULL
 )

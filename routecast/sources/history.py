@@ -44,20 +44,23 @@ def read_table(spark: SparkSession, path: str, fmt: str = "parquet", **options)
 
 
 def bind_columns(
-    raw: DataFrame, names: Sequence[str] = HISTORY_COLUMNS, headers: Sequence[str] | None = None
+    raw: DataFrame,
+    names: Sequence[str] = HISTORY_COLUMNS,
+    headers: Sequence[str] | None = None,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
-    """Keep the first four columns, or those under ``headers``, and give them the history names."""
+    """Give the first four columns, or those under ``headers``, the history names; others go unless in ``keep``."""
     if headers is not None:
         missing = [h for h in headers if h not in raw.columns]
         if missing or len(headers) != len(names):
             raise ValueError(f"demand history needs one header for each of {names}; not found: {missing}")
-        return raw.select([raw[f"`{h}`"].alias(name) for h, name in zip(headers, names)])
+        return raw.select([raw[f"`{h}`"].alias(name) for h, name in zip(headers, names)] + [raw[k] for k in keep])
     if len(raw.columns) < len(names):
         raise ValueError(
             f"demand history needs at least {len(names)} columns "
             f"(origin, destination, date, demand), got {len(raw.columns)}: {raw.columns}"
         )
-    return raw.select([raw[raw.columns[i]].alias(name) for i, name in enumerate(names)])
+    return raw.select([raw[raw.columns[i]].alias(name) for i, name in enumerate(names)] + [raw[k] for k in keep])
 
 
 def _day_column(df: DataFrame, fmt: str | None):
@@ -74,17 +77,21 @@ def _day_column(df: DataFrame, fmt: str | None):
 
 
 def clean_history(
-    raw: DataFrame, date_format: str | None = None, headers: Sequence[str] | None = None
+    raw: DataFrame,
+    date_format: str | None = None,
+    headers: Sequence[str] | None = None,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
-    """Bind, type and clean raw history into (origin, destination, day, demand)."""
+    """Bind, type and clean raw history into (origin, destination, day, demand) and the columns to ``keep``."""
     # Dropping missing hubs on the raw columns lets the scan push the test down.
-    bound = bind_columns(raw, headers=headers).where(F.col(ORIGIN).isNotNull() & F.col(DESTINATION).isNotNull())
+    bound = bind_columns(raw, headers=headers, keep=keep).where(F.col(ORIGIN).isNotNull() & F.col(DESTINATION).isNotNull())
     demand_type = bound.schema[DEMAND].dataType
     return bound.select(
         strip_outer_whitespace(F.col(ORIGIN)).alias(ORIGIN),
         strip_outer_whitespace(F.col(DESTINATION)).alias(DESTINATION),
         _day_column(bound, date_format).alias(DAY),
         parse_demand(F.col(DEMAND), demand_type).alias(DEMAND),
+        *keep,
     )
 
 

@@ -39,7 +39,7 @@ def medium_dir() -> str:
 
 def duck_for(folder: str):
     con = duckdb.connect()
-    for table in ("desi_records", "desi_actuals", "transfer_hubs"):
+    for table in ("desi_records", "desi_actuals", "transfer_hubs", "hub_lines"):
         con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{folder}/{table}.parquet')")
     return con
 
