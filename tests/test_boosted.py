@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from routecast.plans import jobs
+from routecast.sources.storage import output_path, read_published
 
 
 @pytest.fixture(scope="module")
@@ -58,3 +59,16 @@ def test_short_history_is_refused(spark, tmp_path):
         jobs.BoostedRun(spark, str(folder), trees=2)
 
 
+
+
+def test_published_boosted_jobs(spark, small_dir, run, tmp_path):
+    place = str(tmp_path / "boosted")
+    forecast = jobs.boosted_forecast(spark, small_dir, output=place, trees=8)
+    keys = [(r.origin, r.destination, r.day) for r in forecast.collect()]
+    assert keys == sorted(keys) and len(keys) == jobs.route_catalog(spark, small_dir).count() * 30
+    scores = read_published(spark, output_path(spark, "boosted_holdout_scores", small_dir)).collect()
+    assert len(scores) == 1 and scores[0].mae >= 0
+    both = jobs.method_comparison(spark, small_dir, trees=8)
+    assert both.count() == len(keys) and both.where("baseline is null or boosted is null or actual is null").count() == 0
+    accuracy = jobs.boosted_accuracy(spark, small_dir, trees=8).first()
+    assert accuracy.mae >= 0 and accuracy.rmse >= accuracy.mae
