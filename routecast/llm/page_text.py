@@ -3,8 +3,8 @@
 Paragraphs earn points for their length and their commas and pass them on to
 the elements around them. An element full of links is a menu, so its points are
 discounted by the share of its text that is link text. The element with the
-most points holds the article; neighbours that score well or hold plain text
-belong to it too.
+most points holds the article, or its largest part; everything else on the page
+that is neither furniture nor mostly links belongs to it too.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -42,9 +43,17 @@ AROUND = frozenset(
 )
 INSIDE = frozenset("article body content entry main post story text".split())
 NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+#: Text of an element from this length on is taken for a sentence, not for a label.
+SENTENCE = 25
 START_POINTS = {"article": 25.0, "main": 15.0, "section": 3.0, "div": 3.0, "blockquote": 3.0}
 
 
+class LinkText(str):
+    """A run of text inside a link."""
+
+    __slots__ = ()
+
+
 class Element:
     """A block element with its child elements and runs of text in page order."""
 
@@ -81,7 +90,7 @@ class TreeBuilder(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.root = self.at = Element("body", None)
-        self.links = 0
+        self.link: Element | None = None
 
     def close(self) -> None:
         super().close()
@@ -91,6 +100,8 @@ class TreeBuilder(HTMLParser):
     def leave(self) -> None:
         """Go up from an element, adding its text lengths to its parent's."""
         done, self.at = self.at, self.at.parent
+        if done is self.link:
+            self.link = None
         if not done.skipped:
             self.at.letters += done.letters
             self.at.link_letters += done.link_letters
@@ -109,7 +120,8 @@ class TreeBuilder(HTMLParser):
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "a":
-            self.links += 1
+            # A new link ends an open one, and an anchor without an address is no link.
+            self.link = self.at if any(name == "href" for name, _ in attrs) else None
         if tag in VOID:
             if tag in ("br", "hr"):
                 self.handle_data(" ")
@@ -124,7 +136,6 @@ class TreeBuilder(HTMLParser):
         child = Element(tag, self.at, self.at.skipped or stands_around(tag, attrs, in_article))
         self.at.children.append(child)
         self.at = child
-        self.links = 0 if tag in ("p", "li", "div") and not self.links else self.links
 
     def around(self) -> Iterator[Element]:
         node = self.at
@@ -137,17 +148,17 @@ class TreeBuilder(HTMLParser):
 
     def handle_endtag(self, tag: str) -> None:
         if tag == "a":
-            self.links = max(0, self.links - 1)
+            self.link = None
         elif tag not in INLINE and tag not in VOID and tag not in ("html", "body"):
             self.close_open(frozenset([tag]), frozenset())
 
     def handle_data(self, data: str) -> None:
         if self.at.skipped:
             return
-        self.at.children.append(data)
-        size = len(data) if self.links == 0 and "  " not in data else len(" ".join(data.split()))
+        self.at.children.append(LinkText(data) if self.link else data)
+        size = len(data) if not self.link and "  " not in data else len(" ".join(data.split()))
         self.at.letters += size
-        self.at.link_letters += size if self.links else 0
+        self.at.link_letters += size if self.link else 0
 
 
 def link_share(element: Element) -> float:
@@ -168,7 +179,7 @@ def pass_points(root: Element) -> list[Element]:
         elements.append(element)
         waiting += [c for c in element.children if not isinstance(c, str)]
         text = own_text(element)
-        if len(text) < 25 or element.tag in HEADINGS or not text.strip():
+        if len(text) < SENTENCE or element.tag in HEADINGS or not text.strip():
             continue
         points = (1 + text.count(",") + len(text) / 100) * (1 - link_share(element))
         holder = element if element.tag in START_POINTS or not element.parent else element.parent
@@ -179,6 +190,49 @@ def pass_points(root: Element) -> list[Element]:
     return elements
 
 
+def score(element: Element) -> float:
+    return element.points * (1 - link_share(element))
+
+
+def mostly_links(run: list[str]) -> bool:
+    """Whether more than half of a run of text is link text."""
+    sizes = [(len(" ".join(text.split())), isinstance(text, LinkText)) for text in run]
+    return 2 * sum(size for size, linked in sizes if linked) > sum(size for size, _ in sizes)
+
+
+def skip_menus(best: Element) -> None:
+    """Skip what is mostly links around the element with the most points, on every level of the page.
+
+    In an element that is mostly links, sentences outside the links stay; its labels go with the links.
+    """
+    needed = max(10.0, 0.2 * score(best))
+    inside = best
+    waiting: list[tuple[Element, Element | None]] = []
+    while inside.parent:
+        waiting.append((inside.parent, inside))
+        inside = inside.parent
+    while waiting:
+        holder, inside = waiting.pop()
+        kept: list[Element | str] = []
+        for is_text, group in groupby(holder.children, lambda c: isinstance(c, str)):
+            members = list(group)
+            if is_text:
+                if not mostly_links(members) and (inside or len("".join(members).strip()) >= SENTENCE):
+                    kept += members
+                else:
+                    kept.append(Element("hr", holder))
+                continue
+            kept += members
+            for c in members:
+                if c is inside or c.skipped or score(c) >= needed or inside and c.tag in HEADINGS:
+                    continue
+                if link_share(c) > 0.5:
+                    waiting.append((c, None))
+                elif not inside and c.letters - c.link_letters < SENTENCE:
+                    c.skipped = True
+        holder.children = kept
+
+
 def blocks_of(element: Element) -> list[str]:
     """Texts of an element in page order, cut wherever a block begins or ends."""
     blocks: list[str] = []
@@ -203,27 +257,13 @@ def main_text(html: str) -> str:
     tree = TreeBuilder()
     tree.feed(html)
     tree.close()
-    score = lambda e: e.points * (1 - link_share(e))
     best = max(pass_points(tree.root), key=score)
     article = best
     while article and article.tag not in ("article", "main"):
         article = article.parent
-    best = article or best
-    chosen: list[Element | str] = [best]
-    if best.parent and best.tag not in ("article", "main"):
-        needed = max(10.0, 0.2 * score(best))
-        chosen = [
-            c for c in best.parent.children
-            if c is best
-            or not isinstance(c, str)
-            and not c.skipped
-            and (
-                score(c) >= needed
-                or c.tag in HEADINGS
-                or c.tag in ("p", "blockquote", "pre", "ul", "ol", "table") and link_share(c) < 0.25
-            )
-        ]
-    texts = (" ".join(block.split()) for c in chosen for block in blocks_of(c))
+    if not article:
+        skip_menus(best)
+    texts = (" ".join(block.split()) for block in blocks_of(article or tree.root))
     return " ".join(t for t in texts if t)
 
 

@@ -22,6 +22,14 @@ def test_best_container_is_found_by_its_points():
     assert main_text(html) == f"{LONG} {LONG} Again, twice. End."
 
 
+def test_article_split_over_long_and_short_parts_stays_whole():
+    html = f"""<body><div><a href="/">Home</a> | <a href="/b">About us</a></div><div><h1>Title</h1>
+    <div><div><p>{LONG * 30}</p></div></div>bare <b>te</b>xt<div><p>Short one.</p></div><a name="more"><div>Tiny</div>
+    <a href="/x">Another page</a><div><p>{LONG}</p><ul><li><a href="/1">{LONG} {LONG}</a></li></ul></div></div>
+    <div><div>The end.</div></div></body>"""
+    assert main_text(html) == f"Title {LONG * 30} bare text Short one. Tiny {LONG} The end."
+
+
 @pytest.mark.parametrize("html", ["", "   ", "<", "<p", "<!-- ", "<nav><a href=x>only a menu</a></nav>", "</div></p>"])
 def test_pages_without_an_article_do_not_fail(html):
     assert isinstance(main_text(html), str)
