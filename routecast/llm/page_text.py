@@ -42,6 +42,9 @@ AROUND = frozenset(
     "skip social sponsor sponsored subscribe toolbar widget".split()
 )
 INSIDE = frozenset("article body content entry main post story text".split())
+#: Words that turn a class such as ``has-sidebar`` or ``comments-open`` into a note on the layout of the page.
+LAYOUT = frozenset("has have no not with without open opened closed enabled disabled allowed".split())
+SIDES = frozenset(["left", "right"])
 NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 #: Text of an element from this length on is taken for a sentence, not for a label.
 SENTENCE = 25
@@ -54,6 +57,17 @@ class LinkText(str):
     __slots__ = ()
 
 
+def named_around(value: str) -> bool:
+    """Whether a class or id names furniture of the page, judged name by name."""
+    names = [{p.lower() for p in NAME_PARTS.findall(name)} for name in value.split()]
+    # Beside a plain "content", "sidebar-right" tells where the sidebar stands.
+    layout = LAYOUT | SIDES if any(len(parts) == 1 and parts <= INSIDE for parts in names) else LAYOUT
+    around = [parts for parts in names if parts & AROUND and not parts & layout]
+    if any(parts & {"comment", "comments", "sidebar"} for parts in around):
+        return True
+    return bool(around) and not any(parts & INSIDE for parts in names)
+
+
 class Element:
     """A block element with its child elements and runs of text in page order."""
 
@@ -72,10 +86,7 @@ def stands_around(tag: str, attributes: list[tuple[str, str | None]], in_article
         return True
     for name, value in attributes:
         if name in ("class", "id") and value and tag not in ("html", "body", "article", "main"):
-            parts = {p.lower() for p in NAME_PARTS.findall(value)}
-            if parts & AROUND and not parts & INSIDE:
-                return True
-            if parts & {"comment", "comments", "sidebar"}:
+            if named_around(value):
                 return True
         elif name == "hidden" or (name == "aria-hidden" and value == "true"):
             return True

@@ -30,6 +30,16 @@ def test_article_split_over_long_and_short_parts_stays_whole():
     assert main_text(html) == f"Title {LONG * 30} bare text Short one. Tiny {LONG} The end."
 
 
+@pytest.mark.parametrize("name", [
+    "content has-sidebar", "no-sidebar", "post comments-open", "page hasSidebar with-banner", "content sidebar-right",
+])
+def test_layout_notes_on_a_wrapper_do_not_hide_the_article(name):
+    for tag in ("article", "div"):
+        html = f"""<div class="{name}"><{tag}><p>{LONG}</p></{tag}><div class="sidebar content">Side</div>
+        <div class="post-comments">{LONG}</div><div id="right-sidebar">Side</div></div>"""
+        assert main_text(html) == LONG
+
+
 @pytest.mark.parametrize("html", ["", "   ", "<", "<p", "<!-- ", "<nav><a href=x>only a menu</a></nav>", "</div></p>"])
 def test_pages_without_an_article_do_not_fail(html):
     assert isinstance(main_text(html), str)
