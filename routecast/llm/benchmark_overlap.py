@@ -4,15 +4,15 @@ A spaced seed is a fixed mask over a run of words: the words at its marked
 positions are hashed, the others are ignored. A passage in which a few words
 were replaced still agrees with the benchmark under some mask at some position,
 where an unbroken run of words of the same length would fail. Every common hash
-is only a hint: the texts are then laid side by side around it and compared
-word by word.
+is only a hint: the whole item is then laid beside the document there and
+compared word by word.
 """
 
 from __future__ import annotations
 
 import re
-from collections import defaultdict
 from collections.abc import Iterator
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -21,8 +21,11 @@ from pyspark.sql import functions as F
 
 from routecast.session import ship_library
 
-#: Each mask marks 7 of up to 12 neighbouring words; the gaps differ, so replaced words rarely hit all of them.
-MASKS = ("111010010111", "110110011011", "1111111")
+#: All ways to mark 3 of 5 neighbouring words. Where half of eight or more words agree, some five in a row hold three
+#: that do, so replaced words never hide such a passage.
+MASKS = ("111", "1101", "1011", "11001", "10101", "10011")
+#: Agreeing words that a jump to another place of the document must gain; a shift by a few words costs less.
+JUMP = 6
 WORD = re.compile(r"\w+")
 OVERLAP = (
     "item_id long, first_word int, matched_words int, item_words int, coverage double"
@@ -39,18 +42,23 @@ class SeedIndex:
             np.array([self.vocabulary.setdefault(w, len(self.vocabulary) + 1) for w in words(text)], dtype=np.int64)
             for _, text in items
         ]
-        self.codes = np.random.default_rng(11).integers(1, 2**63, len(self.vocabulary) + 1, dtype=np.uint64)
+        self.sizes = np.array([len(w) for w in self.words], dtype=np.int64)
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        self.flat = np.concatenate([np.empty(0, dtype=np.int64), *self.words])
         span = max(map(len, masks))
         # An item shorter than the masks is looked up by all of its words.
         short = {len(w) for w in self.words if min_words <= len(w) < span}
         self.masks = [np.flatnonzero([m == "1" for m in mask]) for mask in masks]
         self.masks += [np.arange(n) for n in sorted(short)]
+        # A word has another code at each marked position, so a hash is the sum of codes.
+        shape = max(map(len, self.masks)), len(self.vocabulary) + 1
+        self.codes = np.random.default_rng(11).integers(0, 2**64, shape, dtype=np.uint64)
         self.seeds = []
         for mask in self.masks:
             hashes, where = [], []
             for item, ids in enumerate(self.words):
                 if len(ids) >= min_words:
-                    found = self.hashes(ids, mask)
+                    found = self.hashes(self.codes[:, ids], mask)
                     hashes.append(found)
                     where += [(item, at) for at in range(len(found))]
             merged = np.concatenate(hashes) if hashes else np.empty(0, dtype=np.uint64)
@@ -60,27 +68,49 @@ class SeedIndex:
             seen[(merged >> np.uint64(44)).astype(np.int64)] = True
             self.seeds.append((merged, np.array(where, dtype=np.int64).reshape(-1, 2)[order], seen))
 
-    def hashes(self, ids: np.ndarray, mask: np.ndarray) -> np.ndarray:
-        """The hash of the marked words at every position that the mask fits."""
-        n = len(ids) - int(mask[-1])
-        if n <= 0:
-            return np.empty(0, dtype=np.uint64)
-        codes = self.codes[ids]
+    def hashes(self, codes: np.ndarray, mask: np.ndarray) -> np.ndarray:
+        """The hash of the marked words at every position that the mask fits, from the codes of all words."""
+        n = max(0, codes.shape[1] - int(mask[-1]))
         total = np.zeros(n, dtype=np.uint64)
-        for place in mask:
-            total = (total + codes[place : place + n]) * np.uint64(0x9E3779B97F4A7C15)
-            total ^= total >> np.uint64(29)
+        for own, place in zip(codes, mask):
+            total += own[place : place + n]
         return total
 
-    def hits(self, ids: np.ndarray) -> set[tuple[int, int]]:
-        """(item, offset of the item's first word in the document) of every common hash."""
-        found = set()
+    def hits(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Items and the offsets of their first words in the document for all common hashes, sorted, each pair once."""
+        found = [np.empty(0, dtype=np.int64)]
+        codes = self.codes[:, ids]
         for mask, (seeds, where, seen) in zip(self.masks, self.seeds):
-            hashes = self.hashes(ids, mask)
-            for at in np.flatnonzero(seen[(hashes >> np.uint64(44)).astype(np.int64)]):
-                low, high = np.searchsorted(seeds, hashes[at], "left"), np.searchsorted(seeds, hashes[at], "right")
-                found.update((int(item), int(at) - int(place)) for item, place in where[low:high])
-        return found
+            hashes = self.hashes(codes, mask)
+            at = np.flatnonzero(seen[(hashes >> np.uint64(44)).astype(np.int64)])
+            low, high = np.searchsorted(seeds, hashes[at], "left"), np.searchsorted(seeds, hashes[at], "right")
+            item, place = where[stretches(low, high - low)].T
+            found.append((item << 32) + (np.repeat(at, high - low) - place + (1 << 31)))
+        pairs = np.unique(np.concatenate(found))
+        return pairs >> 32, (pairs & 0xFFFFFFFF) - (1 << 31)
+
+    def agreeing(self, ids: np.ndarray, items: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """How many words of each item agree with the document when it is laid there as a whole."""
+        sizes = self.sizes[items]
+        counts = [np.empty(0, dtype=np.int64)]
+        for part in np.array_split(np.arange(len(items)), 1 + int(sizes.sum() >> 20)):
+            if len(part):
+                size = sizes[part]
+                own = self.flat[stretches(self.starts[items[part]], size)]
+                equal = own == words_at(ids, stretches(offsets[part], size))
+                counts.append(np.add.reduceat(equal, np.cumsum(size) - size, dtype=np.int64))
+        return np.concatenate(counts)
+
+
+def stretches(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers from each start on, as many as its size, one stretch after the other."""
+    return np.arange(sizes.sum()) + np.repeat(starts - (np.cumsum(sizes) - sizes), sizes)
+
+
+def words_at(ids: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """The document's words at ``places``; -1 before its begin and after its end."""
+    inside = (places >= 0) & (places < len(ids))
+    return np.where(inside, ids[np.where(inside, places, 0)], -1)
 
 
 def words(text: str) -> list[str]:
@@ -88,42 +118,50 @@ def words(text: str) -> list[str]:
     return WORD.findall(text.lower())
 
 
-def best_run(equal: np.ndarray, penalty: float = 2.0) -> tuple[int, int]:
-    """Start and end of the run with most agreeing words, each other word costing ``penalty`` of them."""
-    score = np.concatenate([[0.0], np.cumsum(np.where(equal, 1.0, -penalty))])
-    gain = score - np.minimum.accumulate(score)
-    end = int(np.argmax(gain))
-    return int(np.argmin(score[: end + 1])), end
+def shifted(ids: np.ndarray, item: np.ndarray, offsets: np.ndarray) -> tuple[int, int]:
+    """Agreeing words of an item whose parts may lie at different ``offsets`` (sorted), and the place of the first."""
+    costs = np.minimum(1 + np.diff(offsets), JUMP)
+    score = np.zeros(len(offsets), dtype=np.int64)
+    count, first = score.copy(), np.full(len(offsets), -1)
+    for place, word in enumerate(item):
+        best = int(np.argmax(score))
+        value, source = score.copy(), np.arange(len(offsets))
+        for to, gain, origin in (
+            (slice(None), score[best] - JUMP, np.full(len(offsets), best)),
+            (slice(1, None), score[:-1] - costs, np.arange(len(offsets) - 1)),
+            (slice(None, -1), score[1:] - costs, np.arange(1, len(offsets))),
+        ):
+            source[to] = np.where(gain > value[to], origin, source[to])
+            value[to] = np.maximum(value[to], gain)
+        equal = words_at(ids, offsets + place) == word
+        score, count, first = value + equal, count[source] + equal, first[source]
+        first = np.where((first < 0) & equal, offsets + place, first)
+    best = int(np.argmax(score))
+    return int(count[best]), int(first[best])
 
 
 def overlaps(text: str, index: SeedIndex, min_words: int, min_coverage: float) -> list[tuple]:
     """Verified overlaps of one document with the items of an index."""
-    ids = np.fromiter(map(lambda w: index.vocabulary.get(w, 0), words(text)), dtype=np.int64)
-    covered: dict[tuple[int, int], np.ndarray] = {}
-    runs: dict[int, list[tuple[int, np.ndarray]]] = defaultdict(list)
-    for item, offset in sorted(index.hits(ids)):
-        item_ids = index.words[item]
-        low, high = max(0, -offset), min(len(item_ids), len(ids) - offset)
-        equal = item_ids[low:high] == ids[offset + low : offset + high]
-        start, end = best_run(equal)
-        matched = np.zeros(len(item_ids), dtype=bool)
-        matched[low + start : low + end] = equal[start:end]
-        runs[item].append((offset + low + start, matched))
+    ids = np.fromiter(map(index.vocabulary.get, words(text), repeat(0)), dtype=np.int64)
+    items, offsets = index.hits(ids)
+    counts = index.agreeing(ids, items, offsets)
     out = []
-    for item, found in runs.items():
-        # Inserted or dropped words shift the rest of a passage, so neighbouring runs count together.
-        size = len(index.words[item])
-        found.sort(key=lambda run: run[0])
-        best, first = np.zeros(size, dtype=bool), 0
-        group, begin = np.zeros(size, dtype=bool), None
-        for at, matched in found:
-            if begin is None or at > begin + 2 * size:
-                group, begin = np.zeros(size, dtype=bool), at
-            group = group | matched
-            if group.sum() > best.sum():
-                best, first = group, begin
-        n = int(best.sum())
-        if n >= min(min_words, size) and n >= min_coverage * size:
+    borders = np.flatnonzero(np.diff(items, prepend=-1, append=-1)) if len(items) else []
+    for begin, end in zip(borders[:-1], borders[1:]):
+        item, places, agree = int(items[begin]), offsets[begin:end], counts[begin:end]
+        own, size = index.words[item], int(index.sizes[item])
+        needed = max(min(min_words, size), min_coverage * size)
+        best = int(np.argmax(agree))
+        n, at = int(agree[best]), int(places[best])
+        first = at + int(np.argmax(words_at(ids, at + np.arange(size)) == own))
+        # Inserted or dropped words shift the rest of a passage, so neighbouring places count together.
+        if n < size and len(places) > 1 and agree.sum() >= needed:
+            windows = np.unique(places // (2 * size))
+            for window in np.unique(np.concatenate([windows - 1, windows])):
+                low, high = np.searchsorted(places, [2 * size * window, 2 * size * (window + 2)])
+                if high - low > 1 and agree[low:high].sum() >= max(needed, n + 1):
+                    n, first = max((n, first), shifted(ids, own, places[low:high]), key=lambda found: found[0])
+        if n >= needed:
             out.append((index.ids[item], first, n, size, n / size))
     return out
 
@@ -149,7 +187,9 @@ def benchmark_overlaps(
 
     The benchmark is sent to the tasks in blocks of at most about
     ``block_bytes`` of text, one pass over the documents for each, so its size
-    sets no limit and the documents are never shuffled. Items without text, an
+    sets no limit and the documents are never shuffled. Chance hits grow with
+    the benchmark; ``masks`` with more marked words have fewer, but then miss
+    passages with many replaced words. Items without text, an
     id or ``min_words`` words are ignored, documents without text match nothing,
     and repeated rows are each reported. Other columns are ignored.
     """

@@ -1,6 +1,10 @@
 """Benchmark passages are found in documents, also with words replaced, inserted or dropped."""
 
-from routecast.llm.benchmark_overlap import benchmark_overlaps, without_benchmark
+import random
+
+import pytest
+
+from routecast.llm.benchmark_overlap import MASKS, SeedIndex, benchmark_overlaps, overlaps, without_benchmark
 
 ITEMS = "item_id long, text string, coverage string"
 
@@ -35,3 +39,24 @@ def test_empty_tables(spark, make_docs, prose):
     assert benchmark_overlaps(docs, items).count() == 0
     assert without_benchmark(docs, items).count() == 1
     assert benchmark_overlaps(make_docs([]), items).count() == 0
+
+
+@pytest.mark.parametrize("size, replaced", [(10, 1), (10, 2), (11, 2), (15, 3), (15, 7), (20, 4), (39, 12), (59, 18), (59, 29)])
+def test_words_replaced_at_random_never_hide_a_passage(prose, size, replaced):
+    rng = random.Random(size)
+    for _ in range(60):
+        passage = prose(size).split()
+        index = SeedIndex([(5, " ".join(passage))], MASKS, 8)
+        for at in rng.sample(range(size), replaced):
+            passage[at] = "changed"
+        first = 30 + next(i for i, w in enumerate(passage) if w != "changed")
+        (found,) = overlaps(f"{'before ' * 30}{' '.join(passage)} after", index, 8, 0.5)
+        assert found == (5, first, size - replaced, size, (size - replaced) / size)
+
+
+def test_a_dropped_and_an_inserted_word_in_short_passages(prose):
+    words = prose(12).split()
+    index = SeedIndex([(5, " ".join(words))], MASKS, 8)
+    for changed, agreeing in ((words[:6] + words[7:], 11), (words[:6] + ["new"] + words[6:], 12)):
+        (found,) = overlaps(" ".join(["before", *changed, "after"]), index, 8, 0.5)
+        assert found[:3] == (5, 1, agreeing)
