@@ -26,7 +26,11 @@ from routecast.session import ship_library
 MASKS = ("111", "1101", "1011", "11001", "10101", "10011")
 #: Agreeing words that a jump to another place of the document must gain; a shift by a few words costs less.
 JUMP = 6
+#: Thai, Lao, Burmese, Khmer, Japanese and Chinese are written without spaces between words.
+SPACELESS = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+ANY_SPACELESS = re.compile(f"[{SPACELESS}]")
 WORD = re.compile(r"\w+")
+WORD_OR_CHARACTER = re.compile(rf"[^\W{SPACELESS}]+|(?=\w)[{SPACELESS}]")
 OVERLAP = (
     "item_id long, first_word int, matched_words int, item_words int, coverage double"
 )
@@ -46,18 +50,19 @@ class SeedIndex:
         self.starts = np.cumsum(self.sizes) - self.sizes
         self.flat = np.concatenate([np.empty(0, dtype=np.int64), *self.words])
         span = max(map(len, masks))
-        # An item shorter than the masks is looked up by all of its words.
-        short = {len(w) for w in self.words if min_words <= len(w) < span}
+        # An item too short for the masks or for replaced words is looked up by all of its words.
+        seeded = max(min_words, span)
+        short = {len(w) for w in self.words if 0 < len(w) < seeded}
         self.masks = [np.flatnonzero([m == "1" for m in mask]) for mask in masks]
         self.masks += [np.arange(n) for n in sorted(short)]
         # A word has another code at each marked position, so a hash is the sum of codes.
         shape = max(map(len, self.masks)), len(self.vocabulary) + 1
         self.codes = np.random.default_rng(11).integers(0, 2**64, shape, dtype=np.uint64)
         self.seeds = []
-        for mask in self.masks:
+        for number, mask in enumerate(self.masks):
             hashes, where = [], []
             for item, ids in enumerate(self.words):
-                if len(ids) >= min_words:
+                if len(ids) >= seeded if number < len(masks) else len(ids) == len(mask):
                     found = self.hashes(self.codes[:, ids], mask)
                     hashes.append(found)
                     where += [(item, at) for at in range(len(found))]
@@ -114,8 +119,9 @@ def words_at(ids: np.ndarray, places: np.ndarray) -> np.ndarray:
 
 
 def words(text: str) -> list[str]:
-    """The words of a text without case and punctuation."""
-    return WORD.findall(text.lower())
+    """The words of a text without case and punctuation; single characters in scripts without spaces."""
+    pattern = WORD if text.isascii() or not ANY_SPACELESS.search(text) else WORD_OR_CHARACTER
+    return pattern.findall(text.lower())
 
 
 def shifted(ids: np.ndarray, item: np.ndarray, offsets: np.ndarray) -> tuple[int, int]:
@@ -183,14 +189,16 @@ def benchmark_overlaps(
     An overlap is reported when at least ``min_words`` words and the share
     ``min_coverage`` of an item's words agree in place, replaced, inserted and
     dropped words allowed for. ``first_word`` counts the document's words from 0.
-    Words are compared without case and punctuation.
+    Words are compared without case and punctuation; in scripts without spaces
+    each character is a word. Items of fewer than ``min_words`` words are reported
+    where all of their words stand in a row.
 
     The benchmark is sent to the tasks in blocks of at most about
     ``block_bytes`` of text, one pass over the documents for each, so its size
     sets no limit and the documents are never shuffled. Chance hits grow with
     the benchmark; ``masks`` with more marked words have fewer, but then miss
-    passages with many replaced words. Items without text, an
-    id or ``min_words`` words are ignored, documents without text match nothing,
+    passages with many replaced words. Items without
+    words or an id are ignored, documents without text match nothing,
     and repeated rows are each reported. Other columns are ignored.
     """
     spark = docs.sparkSession

@@ -60,3 +60,13 @@ def test_a_dropped_and_an_inserted_word_in_short_passages(prose):
     for changed, agreeing in ((words[:6] + words[7:], 11), (words[:6] + ["new"] + words[6:], 12)):
         (found,) = overlaps(" ".join(["before", *changed, "after"]), index, 8, 0.5)
         assert found[:3] == (5, 1, agreeing)
+
+
+def test_short_items_are_found_as_exact_copies(spark, make_docs):
+    items = spark.createDataFrame([(1, "Who wrote Faust?", ""), (2, "日本の首都はどこですか", ""), (3, "水是什么", ""), (4, "?!", "")], ITEMS)
+    docs = make_docs([
+        (1, "They asked: who wrote Faust"), (2, "Who wrote the Faust play"), (3, "質問:日本の首都はどこですか。東京です"),
+        (4, "请问水是什么?"), (5, "水是液体"), (6, "日本の古い首都"),
+    ])
+    got = benchmark_overlaps(docs, items).collect()
+    assert sorted((r.doc_id, r.item_id, r.first_word, r.coverage) for r in got) == [(1, 1, 2, 1.0), (3, 2, 2, 1.0), (4, 3, 2, 1.0)]
