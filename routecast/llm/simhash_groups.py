@@ -119,10 +119,15 @@ def simhash_groups(
     an id belong to the group of their fingerprint, or to none (null) if no row
     there has an id. Other columns are ignored.
     """
-    ship_library(docs.sparkSession)
-    rows = lineage_cut(
-        docs.select(F.col(id_col).alias("doc"), fingerprints(F.col(text_col), shingle_words).alias("fingerprint"))
-    )
+    rows = docs.select(F.col(id_col).alias("doc"), fingerprints(F.col(text_col), shingle_words).alias("fingerprint"))
+    groups = _with_groups(rows, radius, parts, shard_rows)
+    return groups.select(F.col("doc").alias(id_col), "fingerprint", "component_id")
+
+
+def _with_groups(rows: DataFrame, radius: int = 3, parts: int = 5, shard_rows: int = 20_000) -> DataFrame:
+    """Rows of (doc, fingerprint, ...) with ``component_id`` and ``component``, a fingerprint that only their group has."""
+    ship_library(rows.sparkSession)
+    rows = lineage_cut(rows)
     distinct = rows.groupBy("fingerprint").agg(F.min("doc").alias("first"))
     candidates = distinct.select("fingerprint", F.explode(_part_keys(F.col("fingerprint"), radius, parts)).alias("key"))
     candidates = candidates.select("key.choice", "key.bits", "fingerprint")
@@ -159,16 +164,24 @@ def simhash_groups(
         "component", F.coalesce("component", "fingerprint")
     )
     named = joined.groupBy("component").agg(F.min("first").alias("component_id"))
-    groups = joined.join(named, "component").select("fingerprint", "component_id")
-    return rows.join(groups, "fingerprint").select(F.col("doc").alias(id_col), "fingerprint", "component_id")
+    groups = joined.join(named, "component").select("fingerprint", "component_id", "component")
+    return rows.join(groups, "fingerprint")
 
 
-def one_per_group(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
+def one_per_group(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 3, **options
+) -> DataFrame:
     """``docs`` with one document of each group of near-duplicates, the one with the smallest id.
 
     Rows without an id stay. A repeated row of a document that stays is dropped.
+    Rows that share an id but not their group are different documents, and each
+    group keeps its own. ``options`` are those of :func:`simhash_groups`.
     """
-    groups = simhash_groups(docs, id_col=id_col, **options)
-    firsts = groups.where(F.col(id_col) == F.col("component_id")).select(id_col).distinct()
-    kept = docs.join(firsts, id_col, "left_semi").dropDuplicates([id_col])
-    return kept.unionByName(docs.where(F.col(id_col).isNull()))
+    doc, text_key = F.col(id_col).alias("doc"), F.xxhash64(text_col).alias("text_key")
+    rows = docs.select(doc, text_key, fingerprints(F.col(text_col), shingle_words).alias("fingerprint"))
+    firsts = _with_groups(rows, **options).where("doc = component_id").groupBy("component", "doc").agg(
+        F.min("text_key").alias("text_key")
+    )
+    keys = ["doc", "text_key"]
+    kept = docs.select(F.struct("*").alias("row"), doc, text_key).join(firsts, keys, "left_semi").dropDuplicates(keys)
+    return kept.select("row.*").unionByName(docs.where(F.col(id_col).isNull()))

@@ -69,6 +69,13 @@ def test_one_document_of_each_group_stays(make_docs, prose):
     assert one_per_group(make_docs([])).count() == 0
 
 
+def test_different_texts_under_one_id_each_keep_their_group(make_docs, prose):
+    near, other, third = prose(300), prose(300), prose(300)
+    docs = make_docs([(2, near), (2, other), (2, near + " end"), (5, near), (5, third), (1, third), (7, other)])
+    got = sorted((r.doc_id, r.text.removesuffix(" end")) for r in one_per_group(docs).collect())
+    assert got == sorted([(2, near), (2, other), (1, third)])
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(100, 140)] + [(7, i) for i in range(200, 260)] + [(3, 3), (None, 4), (201, 7)]
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "x long, y long")).collect()}
