@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from routecast.llm.benchmark_overlap import benchmark_overlaps
 from routecast.llm.cap_filters import similar_vectors
+from routecast.llm.dual_tree_search import ranked_documents
 from routecast.llm.neighbour_quality import learn_neighbours, quality
 from routecast.llm.page_text import extract_text
 from routecast.llm.piece_encoding import encode_pieces
@@ -145,3 +146,8 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2("pieces.ids", 256).alias("ids_sha256"),
         F.sha2(F.col("pieces.decoded").cast("binary"), 256).alias("decoded_sha256"),
     )
+
+
+def benchmark_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    return ranked_documents(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
