@@ -22,6 +22,7 @@ from routecast.llm.piece_encoding import encode_pieces
 from routecast.llm.resharding import file_shard, reshard
 from routecast.llm.secret_links import find_secrets, listed
 from routecast.llm.simhash_groups import simhash_groups
+from routecast.llm.suffix_repeats import without_repeats
 from routecast.llm.token_counts import count_tokens
 from routecast.llm.toxic_lexicon import learn_lexicon, toxicity
 from routecast.session import ship_library
@@ -151,3 +152,12 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 50 documents that match each benchmark item best."""
     return ranked_documents(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the strings of 200 bytes that occur more than once."""
+    size = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span.stop - span.start)
+    return without_repeats(_table(spark, data_dir, "documents")).select(
+        "doc_id", "n_bytes", size.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
