@@ -107,7 +107,6 @@ def learn_lexicon(
     text_col: str = "text",
     label_col: str = "toxic",
     max_documents: int = 4000,
-    max_entries: int = 2000,
     min_weight: float = 3.0,
     min_evidence: float = 28.0,
 ) -> Lexicon:
@@ -119,8 +118,9 @@ def learn_lexicon(
     ``min_evidence``, which chance would give to about one in a million words.
     Of the beginnings of a word the longest that still stands for most of the
     toxic documents of the shorter ones is the entry. Labels other than 0 and 1, documents without
-    an id and labels without a document are ignored. Without toxic examples the
-    lexicon is empty and every score 0.
+    an id and labels without a document are ignored. The evidence asked for also
+    bounds the number of entries, so all of them are kept. Without toxic examples, or
+    without a word that tells them apart, the lexicon is empty and every score near 0.
     """
     ship_library(docs.sparkSession)
     known = labels.select(F.col(id_col).alias("doc"), F.col(label_col).cast("int").alias("toxic")).where("doc is not null")
@@ -148,19 +148,20 @@ def learn_lexicon(
             _sums(sample, lambda text: entries_of(folded_words(text)))
             .withColumn("weight", weight)
             .where((F.col("weight") >= min_weight) & (evidence >= min_evidence))
-            .orderBy(F.desc(F.col("weight") * F.sqrt("toxic")), F.length("term"), "term")
-            .limit(max_entries)
             .collect()
         )
         weights = choose_entries([(r["term"], r["toxic"], r["weight"]) for r in best])
+        if not weights:
+            return Lexicon({}, (-20.0, 0.0, 0.0))
+        machine = automaton(weights)
 
         def phrases(text: str) -> set[str]:
-            words, machine = folded_words(text), automaton(weights)
+            words = folded_words(text)
             hit = [any(True for _ in machine.iter(f" {w} ")) for w in words]
             return {f" {a}  {b} " for a, b, x, y in zip(words, words[1:], hit, hit[1:]) if x or y}
 
-        harmless = _sums(sample, phrases).where("toxic = 0 and clean >= 3").orderBy(F.desc("clean"), "term")
-        weights.update({r["term"]: 0.0 for r in harmless.limit(max_entries).collect()})
+        harmless = _sums(sample, phrases).where("toxic = 0 and clean >= 3")
+        weights.update({r["term"]: 0.0 for r in harmless.collect()})
 
         def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             machine = automaton(weights)

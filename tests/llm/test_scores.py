@@ -74,3 +74,12 @@ def test_without_labels_scores_are_neutral(spark, make_docs, prose):
     assert docs.select(toxicity(docs.text, learn_lexicon(docs, none))).first()[0] < 0.5
     empty = make_docs([])
     assert empty.select(toxicity(empty.text, learn_lexicon(empty, none))).count() == 0
+
+
+def test_few_toxic_labels_without_a_telling_word(spark, make_docs, prose):
+    """Three toxic examples are too few for any entry, so nothing is rejected."""
+    docs = make_docs([(i, prose(30)) for i in range(40)])
+    labels = spark.createDataFrame([(i, 1, int(i < 3)) for i in range(40)], LABELS)
+    lexicon = learn_lexicon(docs, labels)
+    assert lexicon.weights == {}
+    assert all(0 <= r.s < 0.5 for r in docs.select(toxicity(docs.text, lexicon).alias("s")).collect())
