@@ -18,18 +18,19 @@ corpus. So suffixes are only sorted where a repeat is possible:
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterator
 from hashlib import blake2b
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from routecast.session import ship_library
-from routecast.sources.storage import lineage_cut, shared_dir, write_table
 
+#: A text is named by two hashes, and equal texts are one.
+TEXT = ["text_a", "text_b"]
 ANCHOR = 50
 #: Texts are hashed in pieces of this many bytes, so that long ones need little memory.
 PIECE = 1 << 18
@@ -147,8 +148,8 @@ def equal_suffixes(text: bytes, starts: np.ndarray, groups: np.ndarray, length:
         yield from (leaf for leaf in trie.leaves() if len(leaf) > 1)
 
 
-def _compare(rows: pa.Table, length: int) -> Iterator[tuple[int, int, int, bytes | None]]:
-    """(text_id, start, stop, digest) of what repeats among the surroundings of whole anchors.
+def _compare(rows: pa.Table, length: int) -> Iterator[tuple[int, int, int, int, bytes | None]]:
+    """(text_a, text_b, start, stop, digest) of what repeats among the surroundings of whole anchors.
 
     Rows with a digest stand for single strings that other tasks may hold too.
     """
@@ -169,17 +170,17 @@ def _compare(rows: pa.Table, length: int) -> Iterator[tuple[int, int, int, bytes
     for equal in equal_suffixes(text, starts, group, length):
         again[equal] = True
         open_[equal[1:]] = False
-    ids, firsts = rows.column("text_id").to_numpy(), rows.column("first").to_numpy()
+    ids = list(zip(*(rows.column(name).to_pylist() for name in TEXT)))
+    firsts = rows.column("first").to_pylist()
     for own, offset, n in zip(owners.values(), offsets.tolist(), strings.tolist()):
         marked = again[offset : offset + n] | (len(own) > 1)
         edges = np.flatnonzero(np.diff(marked, prepend=False, append=False)).tolist()
         for row in own:
-            first = int(firsts[row])
             for a, b in zip(edges[::2], edges[1::2]):
-                yield int(ids[row]), first + a, first + b - 1 + length, None
+                yield *ids[row], firsts[row] + a, firsts[row] + b - 1 + length, None
         for a in np.flatnonzero(open_[offset : offset + n]).tolist():
             digest = blake2b(text[offset + a : offset + a + length], digest_size=16).digest()
-            yield int(ids[own[0]]), int(firsts[own[0]]) + a, int(firsts[own[0]]) + a + length, digest
+            yield *ids[own[0]], firsts[own[0]] + a, firsts[own[0]] + a + length, digest
 
 
 def _whole_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -202,8 +203,14 @@ def _whole_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
+def _gathered(rows: Iterator[tuple], schema: pa.Schema, size: int = 20_000) -> Iterator[pa.RecordBatch]:
+    """Rows in batches of bounded size."""
+    while held := list(islice(rows, size)):
+        yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*held), schema)], schema=schema)
+
+
 def _find_spans(texts: DataFrame, length: int) -> DataFrame:
-    """(text_id, spans) of the repeated strings in ``texts``, a table of different texts."""
+    """The repeated strings of every text, as ``spans``."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         powers, held = _powers(PIECE + length), []
@@ -211,77 +218,63 @@ def _find_spans(texts: DataFrame, length: int) -> DataFrame:
         def rows() -> pa.RecordBatch:
             columns = np.concatenate(held, axis=1)
             held.clear()
-            return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["anchor", "first", "last", "text_id"])
+            return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["anchor", "first", "last", *TEXT])
 
         for batch in batches:
-            for text_id, text in zip(batch.column("text_id").to_pylist(), batch.column("text")):
+            for *name, text in zip(*(batch.column(n).to_pylist() for n in TEXT), batch.column("own").field("text")):
                 for part in anchors(text.as_py(), length, powers):
-                    held.append(np.concatenate([part, np.full((1, part.shape[1]), text_id)]))
+                    held.append(np.concatenate([part, np.full((part.shape[1], 2), name).T]))
                     if len(held) == GATHERED:
                         yield rows()
         if held:
             yield rows()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["anchor", "first", "blocks", "text_id", "near"]
-        types = [*[pa.int64()] * 4, pa.binary()]
-        held: list[tuple] = []
-
-        def rows() -> pa.RecordBatch:
-            columns = list(zip(*held))
-            held.clear()
-            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=names)
-
-        for batch in batches:
-            for text_id, text, places in zip(*(batch.column(name) for name in ("text_id", "text", "places"))):
-                text_id, text = text_id.as_py(), text.as_py()
-                for anchor, first, last, blocks in zip(*(c.to_pylist() for c in places.values.flatten())):
-                    held.append((anchor, first, blocks, text_id, text[first : last + length]))
-                    if len(held) == 10 * GATHERED:
-                        yield rows()
-        if held:
-            yield rows()
+        def rows() -> Iterator[tuple]:
+            for batch in batches:
+                columns = [*(batch.column(n).to_pylist() for n in TEXT), batch.column("own").field("text"), batch.column("places")]
+                for a, b, text, places in zip(*columns):
+                    if places.is_valid:
+                        data = text.as_py()
+                        for anchor, first, last, blocks in zip(*(c.to_pylist() for c in places.values.flatten())):
+                            yield anchor, first, blocks, a, b, data[first : last + length]
+
+        numbers = [pa.field(name, pa.int64()) for name in ("anchor", "first", "blocks", *TEXT)]
+        return _gathered(rows(), pa.schema([*numbers, pa.field("near", pa.binary())]))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in _whole_anchors(batches):
-            found = list(zip(*_compare(table, length))) or [(), (), (), ()]
-            types = pa.int64(), pa.int64(), pa.int64(), pa.binary()
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(values, kind) for values, kind in zip(found, types)], names=["text_id", "start", "stop", "digest"]
-            )
-
-    found = lineage_cut(
-        texts.where(F.octet_length("text") >= length).select("text_id", "text").mapInArrow(
-            find, "anchor long, first long, last long, text_id long"
-        )
-    )
+        numbers = [pa.field(name, pa.int64()) for name in (*TEXT, "start", "stop")]
+        rows = chain.from_iterable(_compare(table, length) for table in _whole_anchors(batches))
+        return _gathered(rows, pa.schema([*numbers, pa.field("digest", pa.binary())]))
+
+    found = texts.mapInArrow(find, "anchor long, first long, last long, text_a long, text_b long")
     often = found.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    blocks = F.ceil(F.col("n") / BLOCK_PLACES).alias("blocks")
     places = (
         found.join(often, "anchor")
-        .groupBy("text_id")
-        .agg(F.collect_list(F.struct("anchor", "first", "last", F.ceil(F.col("n") / BLOCK_PLACES).alias("blocks"))).alias("places"))
+        .groupBy(*TEXT)
+        .agg(F.collect_list(F.struct("anchor", "first", "last", blocks)).alias("places"))
     )
-    near = texts.select("text_id", "text").join(places, "text_id").mapInArrow(
-        cut, "anchor long, first long, blocks long, text_id long, near binary"
+    near = texts.join(places, TEXT, "left").mapInArrow(
+        cut, "anchor long, first long, blocks long, text_a long, text_b long, near binary"
     )
-    block = F.pmod(F.xxhash64("text_id", "first"), F.col("blocks"))
-    repeats = lineage_cut(
-        near.withColumn("block", block).repartition("anchor", "block").sortWithinPartitions("block", "anchor").mapInArrow(
-            compare, "text_id long, start long, stop long, digest binary"
-        )
+    block = F.pmod(F.xxhash64(*TEXT, "first"), F.col("blocks"))
+    repeats = near.withColumn("block", block).repartition("anchor", "block").sortWithinPartitions("block", "anchor").mapInArrow(
+        compare, "text_a long, text_b long, start long, stop long, digest binary"
     )
-    single = repeats.where("digest is not null")
-    elsewhere = single.groupBy("digest").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    settled = repeats.where("digest is null").select("text_id", "start", "stop")
-    spans = settled.union(single.join(elsewhere, "digest", "left_semi").select("text_id", "start", "stop"))
-    return spans.groupBy("text_id").agg(F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("spans"))
+    # Rows without a digest are settled and stand alone here.
+    settled = F.col("digest").isNull()
+    alike = Window.partitionBy("digest", *[F.when(settled, F.col(name)) for name in (*TEXT, "start")])
+    spans = repeats.withColumn("n", F.count(F.lit(1)).over(alike)).where(settled | (F.col("n") > 1))
+    return spans.groupBy(*TEXT).agg(F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("spans"))
 
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Join spans that touch and cut them out of their text."""
+    """Join spans that touch and cut them out of their text; texts with copies are left out."""
     for batch in batches:
+        batch = batch.filter(pa.compute.equal(batch.column("own").field("copies"), 1))
         kept, removed = [], []
-        for text, spans in zip(batch.column("text"), batch.column("spans").to_pylist()):
+        for text, spans in zip(batch.column("own").field("text"), batch.column("spans").to_pylist()):
             joined: list[dict] = []
             for span in spans or ():
                 if joined and span["start"] <= joined[-1]["stop"]:
@@ -292,8 +285,9 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ends = [0, *[span["stop"] for span in joined]]
             kept.append(b"".join(data[a:b] for a, b in zip(ends, [*[span["start"] for span in joined], len(data)])))
             removed.append(joined)
+        size = pa.compute.binary_length(batch.column("own").field("text")).cast(pa.int64())
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), batch.column("n_bytes"), pa.array(removed, batch.schema.field("spans").type), pa.array(kept, pa.binary())],
+            [batch.column("own").field("doc_id"), size, pa.array(removed, batch.schema.field("spans").type), pa.array(kept, pa.binary())],
             names=["doc_id", "n_bytes", "spans", "kept"],
         )
 
@@ -307,26 +301,23 @@ def without_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
     cut a character in two. All occurrences go, the first one too, so of equal
     texts of ``length`` bytes or more nothing is kept. Null texts are empty.
     """
-    spark = docs.sparkSession
-    ship_library(spark)
-    rows = docs.select("doc_id", F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text"))
-    rows = rows.withColumn("digest", F.unhex(F.md5("text")))
-    folder = f"{shared_dir(spark)}/texts_apart/{uuid.uuid4().hex}"
-    apart = rows.groupBy("digest").agg(F.first(F.struct("doc_id", "text")).alias("row"), F.count(F.lit(1)).alias("copies"))
-    write_table(apart.select("digest", "copies", "row.*", F.monotonically_increasing_id().alias("text_id")), folder)
-    apart = spark.read.parquet(folder)
-    once = apart.where("copies = 1").join(_find_spans(apart, length), "text_id", "left")
-    size = F.octet_length("text").cast("long").alias("n_bytes")
+    ship_library(docs.sparkSession)
+    text = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
+    rows = docs.select("doc_id", text.alias("text")).select(
+        "*", F.xxhash64("text").alias("text_a"), F.xxhash64(F.lit(1), "text").alias("text_b")
+    )
+    # One column for all that is known of a text: every step below then reads the same shuffle of the texts.
+    own = F.struct(F.first("doc_id").alias("doc_id"), F.first("text").alias("text"), F.count(F.lit(1)).alias("copies"))
+    texts = rows.groupBy(*TEXT).agg(own.alias("own"))
     doc_type = docs.schema["doc_id"].dataType.simpleString()
     spans = "array<struct<start: bigint, stop: bigint>>"
-    changed = once.select("doc_id", size, "spans", "text").mapInArrow(
+    changed = texts.join(_find_spans(texts, length), TEXT, "left").mapInArrow(
         _remove, f"doc_id {doc_type}, n_bytes long, spans {spans}, kept binary"
     )
     # Copies are removed whole or are too short to hold a repeat, so they need no search.
-    short = F.octet_length("text") < length
-    copies = rows.select("doc_id", size, F.when(short, F.col("text")).alias("text"), "digest").join(
-        apart.where("copies > 1").select("digest"), "digest", "left_semi"
-    )
+    copied = rows.groupBy(*TEXT).agg(F.count(F.lit(1)).alias("copies")).where("copies > 1").select(*TEXT)
+    size, short = F.octet_length("text").cast("long").alias("n_bytes"), F.octet_length("text") < length
+    copies = rows.select("doc_id", size, F.when(short, F.col("text")).alias("text"), *TEXT).join(copied, TEXT, "left_semi")
     whole = F.array(F.struct(F.lit(0).cast("long").alias("start"), F.col("n_bytes").alias("stop")))
     return changed.union(
         copies.select(
