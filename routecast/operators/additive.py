@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from routecast.columns import DAY, DESTINATION, FORECAST, ORIGIN, ROUTE
-from routecast.functions.calendar import holiday_flag
+from routecast.functions.calendar import SpecialDays, holiday_flag
 from routecast.operators.panel import DAYS, FIRST_DAY, VALUES, with_bounds
 
 YEAR_DAYS = 365.25
@@ -79,7 +79,9 @@ def _fit_batches(horizon: int):
     return fit
 
 
-def additive_forecast(series: DataFrame, bounds: DataFrame, horizon: int = 31) -> DataFrame:
+def additive_forecast(
+    series: DataFrame, bounds: DataFrame, horizon: int = 31, special_days: SpecialDays = SpecialDays()
+) -> DataFrame:
     """Per-route additive forecast for the ``horizon`` days after the calendar.
 
     ``series`` holds each route's dense demand array (see
@@ -91,7 +93,9 @@ def additive_forecast(series: DataFrame, bounds: DataFrame, horizon: int = 31) -
         FIRST_DAY,
         F.transform(
             F.sequence(F.lit(0), F.col(DAYS) + F.lit(horizon - 1)),
-            lambda i: holiday_flag(F.date_add(F.col(FIRST_DAY), i)),
+            lambda i: holiday_flag(
+                F.date_add(F.col(FIRST_DAY), i), special_days.fixed_holidays, special_days.movable_holidays
+            ),
         ).alias("holidays"),
     )
     rows = with_bounds(series.select(*ROUTE, FIRST_DAY, DAYS, VALUES), calendar.drop(FIRST_DAY))

@@ -90,7 +90,9 @@ def rolling_std(series: DataFrame, window: int = 7) -> DataFrame:
 
 
 def calendar_features(days: DataFrame, special_days: SpecialDays = SpecialDays()) -> DataFrame:
-    """A frame with a ``day`` column, with the eight calendar columns added."""
+    """``days`` with the eight calendar columns of its ``day`` column; a frame without one comes back unchanged."""
+    if DAY not in days.columns:
+        return days
     return days.withColumns(calendar_feature_columns(F.col(DAY), special_days))
 
 

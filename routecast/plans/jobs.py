@@ -11,26 +11,31 @@ replacing earlier output, and return the written table.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from routecast.columns import DAY, DEMAND, FORECAST, ROUTE, WARMUP_DAYS
 from routecast.functions.calendar import SpecialDays
-from routecast.operators import additive, diagnosis, metrics, network, panel, quality, recursive
+from routecast.operators import additive, champion, diagnosis, hub_matching, level_shifts, look_alikes, metrics, network
+from routecast.operators import nowcast, panel, quality, quantiles, rare_demand, reconcile, recursive
 from routecast.operators import baseline as base
 from routecast.operators import features as feat
 from routecast.operators import model as mdl
-from routecast.sources.history import clean_history, load_history, read_table
+from routecast.sources.history import bound_first, clean_history, read_table
 from routecast.sources.storage import (
+    latest_version,
     lineage_cut,
+    new_version,
     output_path,
+    read_published,
     shared_dir,
     table_path,
     write_and_read,
 )
 from routecast.session import ship_library
-from routecast.streaming import ingest
+from routecast.streaming import ingest, tracking
 
 HISTORY = "desi_records"
 ACTUALS = "desi_actuals"
@@ -56,7 +61,7 @@ STREAM_LAYOUT = 2
 
 def history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean demand history of a data folder."""
-    return load_history(spark, table_path(data_dir, HISTORY))
+    return clean_history(_raw(spark, data_dir))
 
 
 def _totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -251,7 +256,8 @@ def baseline_forecast_deduplicated(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def _raw(spark: SparkSession, data_dir: str, table: str = HISTORY) -> DataFrame:
-    return read_table(spark, table_path(data_dir, table))
+    raw = read_table(spark, table_path(data_dir, table))
+    return bound_first(raw) if table in (HISTORY, ACTUALS) else raw
 
 
 def history_quality_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -364,7 +370,7 @@ def holdout_naive_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _actual_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    actual_totals = panel.route_day_totals(load_history(spark, table_path(data_dir, ACTUALS)))
+    actual_totals = panel.route_day_totals(clean_history(_raw(spark, data_dir, ACTUALS)))
     return panel.daily_demand(actual_totals).select(*ROUTE, DAY, F.col(DEMAND).alias("actual"))
 
 
@@ -406,12 +412,12 @@ def baseline_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def additive_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def additive_forecast(spark: SparkSession, data_dir: str, special_days: SpecialDays = SpecialDays()) -> DataFrame:
     """Per-route additive forecast (trend, weekly, yearly, holiday) 31 days ahead."""
     # The fit runs in Python workers, which need this package.
     ship_library(spark)
     totals, bounds = _totals_and_bounds(spark, data_dir)
-    return additive.additive_forecast(panel.route_series(totals, bounds), bounds, BASELINE_HORIZON)
+    return additive.additive_forecast(panel.route_series(totals, bounds), bounds, BASELINE_HORIZON, special_days)
 
 
 # ---------------------------------------------------------------- boosted model
@@ -422,14 +428,20 @@ class BoostedRun:
 
     The route series are checkpointed once (they feed the feature table and
     the recursion state), and the model is fitted once per distinct training
-    set and kept in the shared model store.
+    set and kept in the shared model store. ``history`` gives route-day totals
+    and bounds to use in place of the whole history.
     """
 
     def __init__(
-        self, spark: SparkSession, data_dir: str, trees: int = mdl.TREES, special_days: SpecialDays = SpecialDays()
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        trees: int = mdl.TREES,
+        special_days: SpecialDays = SpecialDays(),
+        history: tuple[DataFrame, DataFrame] | None = None,
     ):
         self.spark, self.data_dir, self.special_days = spark, data_dir, special_days
-        totals, bounds = _totals_and_bounds(spark, data_dir)
+        totals, bounds = history or _totals_and_bounds(spark, data_dir)
         self.totals = totals
         # 28 warm-up days, training days and the 7-day holdout.
         _require_days(bounds, MIN_BOOSTED_DAYS, "the boosted forecast")
@@ -462,14 +474,16 @@ class BoostedRun:
         return mdl.feature_importance(self.spark, self.model)
 
 
-def boosted_holdout_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def boosted_holdout_scores(
+    spark: SparkSession, data_dir: str, special_days: SpecialDays = SpecialDays()
+) -> DataFrame:
     """MAE and MAPE of the boosted model on the last seven feature days."""
-    return BoostedRun(spark, data_dir).holdout_scores()
+    return BoostedRun(spark, data_dir, special_days=special_days).holdout_scores()
 
 
-def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_importance(spark: SparkSession, data_dir: str, special_days: SpecialDays = SpecialDays()) -> DataFrame:
     """Relative split-gain weight of each of the 14 model features."""
-    return BoostedRun(spark, data_dir).importance()
+    return BoostedRun(spark, data_dir, special_days=special_days).importance()
 
 
 def boosted_forecast(
@@ -487,26 +501,52 @@ def boosted_forecast(
     return _publish(forecast, "boosted_forecast", data_dir, output, [f"`{c}`" for c in forecast.columns[:3]])
 
 
-def boosted_target_week(spark: SparkSession, data_dir: str, trees: int = mdl.TREES) -> DataFrame:
+def boosted_target_week(
+    spark: SparkSession, data_dir: str, trees: int = mdl.TREES, special_days: SpecialDays = SpecialDays()
+) -> DataFrame:
     """The boosted forecast for the planning week 11-17 May 2026."""
-    return panel.forecast_window(BoostedRun(spark, data_dir, trees).scored_forecast(), *TARGET_WEEK)
+    run = BoostedRun(spark, data_dir, trees, special_days)
+    # The recursion need not go on after the last day of the week.
+    days = (date.fromisoformat(TARGET_WEEK[1]) - run.bounds.first()[panel.LAST_DAY]).days
+    return panel.forecast_window(run.scored_forecast(min(max(days, 0), BOOSTED_HORIZON)), *TARGET_WEEK)
 
 
-def boosted_accuracy(spark: SparkSession, data_dir: str, trees: int = mdl.TREES) -> DataFrame:
+def boosted_accuracy(
+    spark: SparkSession, data_dir: str, trees: int = mdl.TREES, special_days: SpecialDays = SpecialDays()
+) -> DataFrame:
     """Pooled error of the 30-day boosted forecast against the demand that followed."""
-    scored = with_actuals(BoostedRun(spark, data_dir, trees).scored_forecast(), _actual_daily(spark, data_dir))
+    scored = with_actuals(BoostedRun(spark, data_dir, trees, special_days).scored_forecast(), _actual_daily(spark, data_dir))
     return metrics.accuracy_row(scored, "actual", FORECAST)
 
 
-def method_comparison(spark: SparkSession, data_dir: str, trees: int = mdl.TREES) -> DataFrame:
+def method_comparison(
+    spark: SparkSession, data_dir: str, trees: int = mdl.TREES, special_days: SpecialDays = SpecialDays()
+) -> DataFrame:
     """Baseline, boosted and actual demand side by side for the 30 shared days."""
-    run = BoostedRun(spark, data_dir, trees)
+    run = BoostedRun(spark, data_dir, trees, special_days)
     boosted = run.scored_forecast().withColumnRenamed(FORECAST, "boosted")
     baseline = base.baseline_forecast(run.totals, run.bounds, BASELINE_HORIZON).withColumnRenamed(FORECAST, "baseline")
     both = baseline.join(boosted, [*ROUTE, DAY], "inner")
     return with_actuals(both, _actual_daily(spark, data_dir)).select(*ROUTE, DAY, "baseline", "boosted", "actual")
 
 
+def champion_forecast(
+    spark: SparkSession, data_dir: str, trees: int = mdl.TREES, special_days: SpecialDays = SpecialDays()
+) -> DataFrame:
+    """Each route's 30-day forecast by whichever method forecast its latest week better from the days before."""
+    totals, bounds = _totals_and_bounds(spark, data_dir)
+    _require_days(bounds, MIN_BOOSTED_DAYS + champion.TRIAL_DAYS, "the trial of both methods")
+    earlier = champion.before_trial(totals, bounds)
+    trial = BoostedRun(spark, data_dir, trees, special_days, earlier)
+    errors = lineage_cut(
+        champion.trial_errors(
+            totals, base.baseline_forecast(*earlier, champion.TRIAL_DAYS), trial.forecast(champion.TRIAL_DAYS)
+        )
+    )
+    run = BoostedRun(spark, data_dir, trees, special_days, (totals, bounds))
+    return champion.champion_forecast(base.baseline_forecast(totals, bounds, BOOSTED_HORIZON), run.forecast(), errors)
+
+
 # ---------------------------------------------------------------- streaming
 
 
@@ -529,6 +569,20 @@ def daily_demand_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.read_daily_totals(spark, f"{root}/totals")
 
 
+def forecast_tracking_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily error of the baseline forecast, kept up while the actual demand streams in.
+
+    The forecast is stored before the stream starts and stays the same when the
+    job is run again, so that all days are measured against one forecast.
+    """
+    root = output_path(spark, "forecast_tracking_stream", data_dir)
+    if latest_version(spark, f"{root}/forecast") is None:
+        write_and_read(compute_baseline_forecast(spark, data_dir), f"{root}/forecast")
+    forecast = read_published(spark, f"{root}/forecast")
+    tracking.track_forecast(spark, table_path(data_dir, ACTUALS), forecast, f"{root}/tracking", f"{root}/checkpoint")
+    return tracking.read_tracking(spark, f"{root}/tracking")
+
+
 # ---------------------------------------------------------------- hub network
 
 
@@ -562,6 +616,11 @@ def hub_forecast_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     return network.hub_forecast_ranges(base.baseline_forecast(totals, bounds, BASELINE_HORIZON), scored)
 
 
+def reconciled_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Route, hub and region forecasts that add up, changed as little as possible."""
+    return reconcile.reconciled_forecasts(*_totals_and_bounds(spark, data_dir), _raw(spark, data_dir, HUBS), BASELINE_HORIZON)
+
+
 # ---------------------------------------------------------------- diagnosis
 
 
@@ -582,3 +641,63 @@ def special_day_effects(
 ) -> DataFrame:
     """How far each holiday and campaign day moved every origin hub's demand."""
     return diagnosis.special_day_effects(*_totals_and_bounds(spark, data_dir), special_days)
+
+
+def demand_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which a route's demand moved to a lasting new level."""
+    return level_shifts.demand_level_shifts(_series(spark, data_dir))
+
+
+def look_alike_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five established routes whose recent demand is most like that of each new route."""
+    totals, bounds = _totals_and_bounds(spark, data_dir)
+    return look_alikes.look_alike_routes(panel.route_series(totals, bounds), totals)
+
+
+# ---------------------------------------------------------------- rare demand, batch sizes, late records
+
+
+def _rare_demand(totals: DataFrame, bounds: DataFrame) -> DataFrame:
+    patterns = diagnosis.demand_patterns(totals, bounds)
+    return rare_demand.rare_demand_forecast(panel.route_series(totals, bounds), patterns, bounds, BASELINE_HORIZON)
+
+
+def rare_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast of routes with rare demand from its usual size and interval."""
+    return _rare_demand(*_totals_and_bounds(spark, data_dir)).drop("pattern")
+
+
+def rare_demand_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Errors of the rare-demand and the baseline forecast on routes with rare demand."""
+    totals, bounds = _totals_and_bounds(spark, data_dir)
+    forecasts = {
+        "rare_demand": _rare_demand(totals, bounds), "baseline": base.baseline_forecast(totals, bounds, BASELINE_HORIZON)
+    }
+    return rare_demand.rare_demand_accuracy(forecasts, _actual_daily(spark, data_dir))
+
+
+def running_demand_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Usual and peak batch sizes of every route up to each month, from stored monthly summaries."""
+    table = new_version(output_path(spark, "running_demand_quantiles", data_dir))
+    quantiles.add_records(history(spark, data_dir), table)
+    return quantiles.running_quantiles(quantiles.read_summaries(spark, table))
+
+
+def demand_nowcast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each origin probably shipped in the last 28 days, late records included."""
+    return nowcast.demand_nowcast(clean_history(_raw(spark, data_dir), keep=["loaded_at"]))
+
+
+# ---------------------------------------------------------------- repair of the history
+
+
+def hub_name_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The master hub meant by each unknown hub text."""
+    texts = hub_directory_check(spark, data_dir).where("hub_text <> ''").select("hub_text")
+    return hub_matching.hub_name_suggestions(texts, _raw(spark, data_dir, HUBS))
+
+
+def history_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every record with its hubs, day and demand, repaired where that is possible."""
+    suggestions = lineage_cut(hub_name_suggestions(spark, data_dir))
+    return hub_matching.repaired_history(_raw(spark, data_dir), _raw(spark, data_dir, HUBS), suggestions)

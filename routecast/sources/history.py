@@ -16,6 +16,7 @@ headers for these four are given. Other columns are ignored. Cleaning follows on
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +28,22 @@ from routecast.functions.numbers import parse_demand
 from routecast.functions.text import strip_outer_whitespace
 from routecast.sources.storage import CSV_NULL
 
+#: Session setting: a JSON list of the headers of origin, destination, date and demand,
+#: for exports whose first four columns are others.
+HEADERS_SETTING = "routecast.history.headers"
+
+
+def bound_first(raw: DataFrame) -> DataFrame:
+    """A raw history with the columns that the session's headers name in front; unchanged without that setting."""
+    setting = raw.sparkSession.conf.get(HEADERS_SETTING, None)
+    if not setting:
+        return raw
+    headers = json.loads(setting)
+    missing = [h for h in headers if h not in raw.columns]
+    if missing or len(headers) != len(HISTORY_COLUMNS):
+        raise ValueError(f"{HEADERS_SETTING} has to name one column for each of {HISTORY_COLUMNS}; not found: {missing}")
+    return raw.select(*[f"`{name}`" for name in (*headers, *[c for c in raw.columns if c not in headers])])
+
 
 def read_table(spark: SparkSession, path: str, fmt: str = "parquet", **options) -> DataFrame:
     """Read a table from ``path`` in any Spark format (Parquet by default).

@@ -24,7 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from routecast.columns import DAY, DEMAND, ROUTE
 from routecast.operators.quality import RECORD_KEY, defect_reason
-from routecast.sources.history import clean_history
+from routecast.sources.history import bound_first, clean_history
 
 RECORDS = "records"
 BATCH = "batch"
@@ -50,11 +50,12 @@ def read_arrivals(spark: SparkSession, source: str, max_files_per_trigger: int |
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if _is_file(spark, source):
         folder, name = source.rstrip("/").rsplit("/", 1)
-        return reader.option("pathGlobFilter", name).load(folder)
-    return reader.load(source)
+        return bound_first(reader.option("pathGlobFilter", name).load(folder))
+    return bound_first(reader.load(source))
 
 
-def _run(query: StreamingQuery) -> None:
+def run_to_end(query: StreamingQuery) -> None:
+    """Wait until a query has processed what is there; its failure is raised."""
     query.awaitTermination()
     error = query.exception()
     if error is not None:
@@ -101,7 +102,7 @@ def ingest_history(
     queries = (start(clean, clean_table, "clean"), start(defects, quarantine_table, "quarantine"))
     if available_now:
         for query in queries:
-            _run(query)
+            run_to_end(query)
     return queries
 
 
@@ -144,5 +145,5 @@ def maintain_daily_totals(
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     query = writer.start()
     if available_now:
-        _run(query)
+        run_to_end(query)
     return query

@@ -6,6 +6,7 @@ import time
 import pytest
 from pyspark.sql import functions as F
 
+from routecast.operators import champion
 from routecast.plans import jobs
 from routecast.sources.storage import output_path, read_published
 
@@ -72,3 +73,54 @@ def test_published_boosted_jobs(spark, small_dir, run, tmp_path):
     assert both.count() == len(keys) and both.where("baseline is null or boosted is null or actual is null").count() == 0
     accuracy = jobs.boosted_accuracy(spark, small_dir, trees=8).first()
     assert accuracy.mae >= 0 and accuracy.rmse >= accuracy.mae
+
+
+def test_champion_is_chosen_by_the_trial(spark):
+    """One made-up route for each method, one with a tie and one that the trial has not seen."""
+    days = [dt.date(2026, 5, 4) + dt.timedelta(days=i) for i in range(2)]
+    frame = lambda values, name="forecast": spark.createDataFrame(
+        [("A", to, day, float(v)) for to, pair in values.items() for day, v in zip(days, pair)],
+        f"origin string, destination string, day date, {name} double",
+    )
+    totals = frame({"tree": (8, 8), "plain": (3, 0), "tie": (5, 5), "late": (9, 9)}, "demand")
+    errors = champion.trial_errors(
+        totals, frame({"tree": (2, 2), "plain": (3, 1), "tie": (4, 4)}), frame({"tree": (8, 7), "plain": (9, 9), "tie": (6, 6)})
+    )
+    routes = ("tree", "plain", "tie", "late")
+    rows = champion.champion_forecast(frame({r: (1, 1) for r in routes}), frame({r: (2, 2) for r in routes}), errors).collect()
+    assert len(rows) == 8
+    assert {r.destination: tuple(r)[3:] for r in rows} == {
+        "tree": ("boosted", 2.0, 6.0, 0.5), "plain": ("baseline", 1.0, 0.5, 7.5),
+        "tie": ("baseline", 1.0, 1.0, 1.0), "late": ("baseline", 1.0, None, None),
+    }
+
+
+def test_trial_history_ends_a_week_earlier(spark, small_dir):
+    totals, bounds = jobs._totals_and_bounds(spark, small_dir)
+    earlier, calendar = champion.before_trial(totals, bounds)
+    last, end = bounds.first().last_day, calendar.first().last_day
+    assert (last - end).days == 7 and calendar.first().days == bounds.first().days - 7
+    assert earlier.agg(F.max("day")).first()[0] <= end and earlier.columns == totals.columns
+
+
+def test_champion_forecast_covers_every_route(spark, small_dir, run):
+    rows = jobs.champion_forecast(spark, small_dir, trees=8).collect()
+    assert len(rows) == jobs.route_catalog(spark, small_dir).count() * 30
+    boosted = {(r.origin, r.destination, r.day): r.forecast for r in run.forecast().collect()}
+    chosen = [r for r in rows if r.method == "boosted"]
+    assert chosen and all(r.forecast == pytest.approx(boosted[r.origin, r.destination, r.day]) for r in chosen)
+    assert all((r.method == "boosted") == (r.boosted_error is not None and r.boosted_error < r.baseline_error) for r in rows)
+
+
+def test_target_week_is_part_of_the_forecast(spark, small_dir, run):
+    week = {(r.origin, r.destination, r.day): r.forecast for r in jobs.boosted_target_week(spark, small_dir, trees=8).collect()}
+    forecast = {(r.origin, r.destination, r.day): r.forecast for r in run.forecast().collect()}
+    assert week == {key: pytest.approx(value) for key, value in forecast.items() if key[2] <= dt.date(2026, 5, 17)}
+
+
+def test_short_history_is_refused(spark, tmp_path):
+    """42 days leave 35 before the trial week, one too few."""
+    rows = [("A", "B", dt.datetime(2026, 1, 1) + dt.timedelta(days=i), "5") for i in range(42)]
+    spark.createDataFrame(rows, "a string, b string, c timestamp_ntz, d string").write.parquet(str(tmp_path / "desi_records.parquet"))
+    with pytest.raises(ValueError, match="at least 43 history days"):
+        jobs.champion_forecast(spark, str(tmp_path), trees=2)

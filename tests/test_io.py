@@ -6,8 +6,11 @@ import pytest
 
 from conftest import normalise
 from routecast.operators import panel
-from routecast.sources.history import load_history, read_table
+from routecast.operators.features import calendar_features
+from routecast.plans import jobs
+from routecast.sources.history import HEADERS_SETTING, load_history, read_table
 from routecast.sources.storage import write_and_read, write_table
+from routecast.streaming import ingest
 
 ROWS = [
     ("Ağrı Merkez", "İzmir", dt.date(2026, 5, 11), 12.5),
@@ -52,3 +55,25 @@ def test_forecast_layout_and_orders(spark):
     assert by_route == sorted(by_route)
     assert panel.forecast_window(df, "2026-05-12", "2026-05-13").count() == 2
     assert panel.route_rows(df, "x", "y, z").count() == 1
+
+
+def test_jobs_bind_the_history_by_the_headers_of_the_session(spark, tmp_path):
+    """The four columns stand among others; the session names them."""
+    rows = [(7, "12.5", "A", dt.datetime(2026, 5, 1, 9), "B")]
+    raw = spark.createDataFrame(rows, "record_id long, `Toplam, Desi` string, from_hub string, day timestamp_ntz, to_hub string")
+    raw.write.parquet(str(tmp_path / "desi_records.parquet"))
+    spark.conf.set(HEADERS_SETTING, '["from_hub", "to_hub", "day", "Toplam, Desi"]')
+    try:
+        assert [tuple(r) for r in jobs.history(spark, str(tmp_path)).collect()] == [("A", "B", dt.date(2026, 5, 1), 12.5)]
+        arrivals = ingest.read_arrivals(spark, str(tmp_path / "desi_records.parquet"))
+        assert arrivals.columns == ["from_hub", "to_hub", "day", "Toplam, Desi", "record_id"]
+        spark.conf.set(HEADERS_SETTING, '["from_hub", "to_hub", "day", "demand"]')
+        with pytest.raises(ValueError, match="demand"):
+            jobs.history(spark, str(tmp_path))
+    finally:
+        spark.conf.unset(HEADERS_SETTING)
+
+
+def test_calendar_features_leave_a_frame_without_days_alone(spark):
+    frame = spark.createDataFrame([(1, "x")], "id long, name string")
+    assert calendar_features(frame).collect() == frame.collect() and calendar_features(frame).columns == ["id", "name"]
