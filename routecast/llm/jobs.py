@@ -106,7 +106,9 @@ def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     counted = _table(spark, data_dir, "documents").select(
         "doc_id",
         F.coalesce(F.octet_length(text), F.lit(0)).cast("long").alias("n_bytes"),
-        count_tokens(text, _tokenizer("byte_bpe_50k.tiktoken"), {"<|endoftext|>": 50256}).alias("n_tokens"),
+        count_tokens(
+            text, _tokenizer("byte_bpe_50k.tiktoken"), {"<|endoftext|>": 50256}, _tokenizer("byte_bpe_50k.json")
+        ).alias("n_tokens"),
     )
     return counted.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
 

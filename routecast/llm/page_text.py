@@ -10,6 +10,7 @@ that is neither furniture nor mostly links belongs to it too.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 from itertools import groupby
@@ -71,10 +72,11 @@ def named_around(value: str) -> bool:
 class Element:
     """A block element with its child elements and runs of text in page order."""
 
-    __slots__ = ("tag", "parent", "children", "skipped", "points", "letters", "link_letters")
+    __slots__ = ("tag", "parent", "children", "skipped", "in_article", "points", "letters", "link_letters")
 
     def __init__(self, tag: str, parent: Element | None, skipped: bool = False) -> None:
         self.tag, self.parent, self.skipped = tag, parent, skipped
+        self.in_article = tag == "article" or parent is not None and parent.in_article
         self.children: list[Element | str] = []
         self.points = START_POINTS.get(tag, 0.0)
         self.letters = self.link_letters = 0
@@ -85,7 +87,7 @@ def stands_around(tag: str, attributes: list[tuple[str, str | None]], in_article
     if tag in SKIPPED or (tag == "header" and not in_article):
         return True
     for name, value in attributes:
-        if name in ("class", "id") and value and tag not in ("html", "body", "article", "main"):
+        if name in ("class", "id") and value and tag not in ("html", "body", "main"):
             if named_around(value):
                 return True
         elif name == "hidden" or (name == "aria-hidden" and value == "true"):
@@ -102,6 +104,14 @@ class TreeBuilder(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = self.at = Element("body", None)
         self.link: Element | None = None
+        self.open: Counter[str] = Counter()
+
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Read ``<![...`` as a comment, up to the next ``>`` where it is none of the known kinds."""
+        try:
+            return super().parse_marked_section(i, report)
+        except AssertionError:
+            return self.rawdata.find(">", i) + 1 or -1
 
     def close(self) -> None:
         super().close()
@@ -111,6 +121,7 @@ class TreeBuilder(HTMLParser):
     def leave(self) -> None:
         """Go up from an element, adding its text lengths to its parent's."""
         done, self.at = self.at, self.at.parent
+        self.open[done.tag] -= 1
         if done is self.link:
             self.link = None
         if not done.skipped:
@@ -119,6 +130,8 @@ class TreeBuilder(HTMLParser):
 
     def close_open(self, tags: frozenset[str], within: frozenset[str]) -> None:
         """Close the nearest open element with one of ``tags``, if nothing of ``within`` lies between."""
+        if not any(self.open[tag] for tag in tags):
+            return
         node = self.at
         while node.parent and node.tag not in tags:
             if node.tag in within:
@@ -143,16 +156,10 @@ class TreeBuilder(HTMLParser):
             self.close_open(frozenset(["p"]), frozenset(["td", "th", "li", "div", "article", "section"]))
         if tag in ENDS:
             self.close_open(ENDS[tag], frozenset(["ul", "ol", "dl", "table"]))
-        in_article = any(n.tag in ("article", "main") for n in self.around())
-        child = Element(tag, self.at, self.at.skipped or stands_around(tag, attrs, in_article))
+        child = Element(tag, self.at, self.at.skipped or stands_around(tag, attrs, self.at.in_article))
         self.at.children.append(child)
         self.at = child
-
-    def around(self) -> Iterator[Element]:
-        node = self.at
-        while node:
-            yield node
-            node = node.parent
+        self.open[tag] += 1
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -269,12 +276,12 @@ def main_text(html: str) -> str:
     tree.feed(html)
     tree.close()
     best = max(pass_points(tree.root), key=score)
-    article = best
-    while article and article.tag not in ("article", "main"):
-        article = article.parent
-    if not article:
-        skip_menus(best)
-    texts = (" ".join(block.split()) for block in blocks_of(article or tree.root))
+    # An <article> is kept whole, and what stands beside it is judged like everything else on the page.
+    whole = best
+    while whole and whole.tag not in ("article", "main"):
+        whole = whole.parent
+    skip_menus(whole or best)
+    texts = (" ".join(block.split()) for block in blocks_of(tree.root))
     return " ".join(t for t in texts if t)
 
 

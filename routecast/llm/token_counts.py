@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 SAFE_BOUNDARY = re.compile(r"(?<=\S)[ \n](?=\S)")
 #: How byte-level BPE vocabularies of this family part a text into words before merging bytes.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: White space without a break, which the fast tokenizer's pattern cannot get through.
+LONG_SPACE = re.compile(r"\s{5000}")
 
 
 def safe_pieces(text: str, size: int) -> Iterator[str]:
@@ -33,6 +35,7 @@ def count_tokens(
     text: Column,
     ranks_file: str,
     special_tokens: dict[str, int],
+    definition_file: str,
     batch_bytes: int = 250_000,
     piece_chars: int = 50_000,
 ) -> Column:
@@ -42,19 +45,23 @@ def count_tokens(
     inside a text counts as the one token it names. Texts go to the tokenizer in
     batches of about ``batch_bytes``, longer ones in pieces of ``piece_chars``
     cut at boundaries that tokens never cross, so memory is bounded by a batch
-    and not by the longest text. The file is read once, where the job is
-    started. A null text has no tokens (0).
+    and not by the longest text. Pieces with thousands of white-space characters
+    in a row go to the slower tokenizer in ``definition_file``, which holds the
+    same vocabulary. Both files are read once, where the job is started. A null
+    text has no tokens (0).
     """
-    with open(ranks_file, "rb") as file:
-        lines = file.read()
+    with open(ranks_file, "rb") as ranks, open(definition_file, encoding="utf-8") as definition:
+        lines, slow = ranks.read(), definition.read()
 
     def lengths(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
         import tiktoken
+        from tokenizers import Tokenizer
 
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines.splitlines())}
         encoding = tiktoken.Encoding(
             "counting", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens=special_tokens
         )
+        patient = None
         for texts in arrays:
             totals = np.zeros(len(texts), dtype=np.int64)
             owners: list[int] = []
@@ -68,6 +75,10 @@ def count_tokens(
 
             for row, value in enumerate(texts):
                 for piece in safe_pieces(value.as_py() or "", piece_chars):
+                    if LONG_SPACE.search(piece):
+                        patient = patient or Tokenizer.from_str(slow)
+                        totals[row] += len(patient.encode(piece, add_special_tokens=False).ids)
+                        continue
                     owners.append(row)
                     pieces.append(piece)
                     held += len(piece.encode("utf-8"))

@@ -1,5 +1,7 @@
 """The article is kept whole and everything around it is left out (pages are made up)."""
 
+import time
+
 import pytest
 
 from routecast.llm.page_text import extract_text, main_text
@@ -50,3 +52,24 @@ def test_whole_pages_in_spark(spark):
     pages = spark.createDataFrame([(1, None), (2, ""), (3, f"<article>{body}</article>"), (3, "<div>" * 3000 + LONG)], "page_id long, html string")
     texts = [r[0] for r in pages.select(extract_text(pages.html)).collect()]
     assert texts == ["", "", " ".join([LONG] * 20_000), LONG]
+
+
+@pytest.mark.parametrize("odd", ["<![foo bar]>", "<![if !IE]>", "<!ELEMENT x>", "<![endif]>", "<![CDATA[ x ]]>", "<!>", "<?php echo ?>"])
+def test_malformed_declarations_are_comments(odd):
+    assert main_text(f"<article>{odd}<p>{LONG}</p>{odd}</article>") == LONG
+    assert isinstance(main_text(f"<p>{LONG}</p>{odd[:-1]}"), str)
+
+
+def test_all_articles_and_the_text_beside_them_are_kept():
+    html = f"""<main><header><h2>Site name</h2></header><article><header><h1>One</h1></header><p>{LONG * 9}</p></article>
+    <p>{LONG} Between.</p><article><p>{LONG} Two.</p></article><article class="ad"><p>{LONG} Buy now.</p></article>
+    <article class="comment"><p>{LONG} A reader.</p></article><article><a href="/next">{LONG} Elsewhere.</a></article></main>"""
+    assert main_text(html) == f"One {LONG * 9} {LONG} Between. {LONG} Two."
+    assert main_text(html.replace("main>", "div>")) == main_text(html)
+
+
+def test_deep_nesting_takes_time_in_proportion():
+    for opened, closed in (("<div>", "</div>"), ("<x-y>", "</section></p>"), ("<ul><li>", "")):
+        start = time.perf_counter()
+        assert main_text(opened * 50_000 + LONG + closed * 50_000) == LONG
+        assert time.perf_counter() - start < 10

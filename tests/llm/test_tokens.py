@@ -18,14 +18,25 @@ TEXTS = [
 
 
 def test_counts_equal_the_library(make_docs, tokenizer_dir):
-    library = Tokenizer.from_file(os.path.join(tokenizer_dir, "byte_bpe_50k.json"))
+    definition = os.path.join(tokenizer_dir, "byte_bpe_50k.json")
+    library = Tokenizer.from_file(definition)
     docs = make_docs(list(enumerate(TEXTS)))
     for options in ({}, {"batch_bytes": 10, "piece_chars": 7}):
-        count = count_tokens(docs.text, os.path.join(tokenizer_dir, "byte_bpe_50k.tiktoken"), {"<|endoftext|>": 50256}, **options)
+        count = count_tokens(docs.text, os.path.join(tokenizer_dir, "byte_bpe_50k.tiktoken"), {"<|endoftext|>": 50256}, definition, **options)
         got = {r.doc_id: r.n for r in docs.select("doc_id", count.alias("n")).collect()}
         assert got == {i: len(library.encode(t or "", add_special_tokens=False).ids) for i, t in enumerate(TEXTS)}
 
 
+def test_endless_runs_of_one_character(make_docs, tokenizer_dir):
+    definition = os.path.join(tokenizer_dir, "byte_bpe_50k.json")
+    library = Tokenizer.from_file(definition)
+    texts = ["a" + " " * 2_000_000 + "b c", "\n" * 2_000_000, "\t \n" * 9_000 + "end", "word " * 20_000 + " " * 60_000 + "word " * 20_000]
+    docs = make_docs(list(enumerate(texts)))
+    count = count_tokens(docs.text, os.path.join(tokenizer_dir, "byte_bpe_50k.tiktoken"), {"<|endoftext|>": 50256}, definition)
+    got = {r.doc_id: r.n for r in docs.select("doc_id", count.alias("n")).collect()}
+    assert got == {i: len(library.encode(t, add_special_tokens=False).ids) for i, t in enumerate(texts)}
+
+
 @given(st.text(alphabet="ab \n\t.é"), st.integers(1, 5))
 def test_pieces_of_long_texts_join_to_the_text(text, size):
     assert "".join(safe_pieces(text, size)) == text
