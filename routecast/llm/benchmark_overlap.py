@@ -238,7 +238,18 @@ def benchmark_overlaps(
     return result.withColumnRenamed("doc", id_col)
 
 
-def without_benchmark(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
-    """``docs`` without the documents that hold a benchmark passage; documents without an id stay."""
-    found = benchmark_overlaps(docs, benchmark, id_col=id_col, **options).select(F.col(id_col)).distinct()
-    return docs.join(found, id_col, "left_anti").select(docs.columns)
+def without_benchmark(
+    docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options
+) -> DataFrame:
+    """``docs`` without the documents that hold a benchmark passage; documents without an id stay.
+
+    Rows that share an id but not their text are judged each by itself.
+    """
+    document = F.struct(F.col(id_col).alias("leaked_id"), F.xxhash64(text_col).alias("leaked_text")).alias("document")
+    found = (
+        benchmark_overlaps(docs.select(document, text_col), benchmark, id_col="document", text_col=text_col, **options)
+        .select("document.*")
+        .distinct()
+    )
+    same = (docs[id_col] == found["leaked_id"]) & (F.xxhash64(docs[text_col]) == found["leaked_text"])
+    return docs.join(found, same, "left_anti")

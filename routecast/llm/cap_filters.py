@@ -132,7 +132,7 @@ def similar_vectors(
     distinct = lineage_cut(
         usable.groupBy("label", "vector")
         .agg(F.min("vec").alias("vec"), F.count(F.lit(1)).alias("copies"))
-        .withColumn("point", F.coalesce("vec", -F.abs(F.xxhash64("label", "vector")) - 1))
+        .withColumn("point", F.monotonically_increasing_id())
     )
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -203,7 +203,7 @@ def similar_vectors(
     joined = distinct.join(links, "point", "left").join(
         components.withColumnRenamed("node", "point"), "point", "left"
     )
-    # A component is named by its smallest real id; points without one have negative numbers.
+    # Vectors have numbers of their own, since ids may repeat; a component is named by its smallest id.
     named = joined.groupBy(F.coalesce("component", "point").alias("component")).agg(F.min("vec").alias("component_id"))
     points = (
         joined.withColumn("component", F.coalesce("component", "point"))

@@ -37,9 +37,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     ``component`` is the smallest node that can be reached. Links may repeat,
     point either way or join a node to itself; those with a null are ignored. The large-star and small-star
     steps alternate until nothing moves; the number of rounds grows with the
-    logarithm of the longest chain. A node's links are only ever summed up by
-    their minimum, so a hub needs no task of its own, and each round is kept
-    in the checkpoint folder, so a lost executor repeats one round at most.
+    logarithm of the longest chain. Each round joins the links with the smallest
+    neighbour of their node; those of a hub meet in one task until adaptive
+    execution finds its partition skewed and splits it. Each round is kept in
+    the checkpoint folder, so a lost executor repeats one round at most.
     """
     first, second = links.columns[:2]
     links = links.dropna(subset=[first, second]).select(

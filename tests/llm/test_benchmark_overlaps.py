@@ -70,3 +70,11 @@ def test_short_items_are_found_as_exact_copies(spark, make_docs):
     ])
     got = benchmark_overlaps(docs, items).collect()
     assert sorted((r.doc_id, r.item_id, r.first_word, r.coverage) for r in got) == [(1, 1, 2, 1.0), (3, 2, 2, 1.0), (4, 3, 2, 1.0)]
+
+
+def test_clean_text_under_the_id_of_a_leaked_one_stays(spark, make_docs, prose):
+    passage, clean = prose(30), prose(40)
+    docs = make_docs([(1, f"{prose(9)} {passage}"), (1, clean), (None, passage), (2, None)])
+    kept = without_benchmark(docs, spark.createDataFrame([(7, passage, "x")], ITEMS))
+    assert kept.columns == docs.columns
+    assert sorted(((r.doc_id or 0, r.text or "") for r in kept.collect())) == sorted([(1, clean), (0, passage), (2, "")])

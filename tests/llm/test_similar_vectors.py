@@ -60,3 +60,10 @@ def test_vectors_without_direction_or_label_link_with_nothing(spark):
 
 def test_empty_table(spark):
     assert similar_vectors(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_different_vectors_under_one_id_are_counted_apart(spark):
+    near, far, alone = [1.0, 0.0, 0.0], [0.0, 1.0, 0.0], [0.0, 0.0, 1.0]
+    rows = [(1, near, 0, None), (2, near, 0, None), (3, near, 0, None), (1, far, 0, None), (5, far, 0, None), (2, alone, 0, None), (None, alone, 0, None)]
+    got = sorted(((r.vec_id or 0, r.n_links, r.component_id) for r in similar_vectors(spark.createDataFrame(rows, SCHEMA)).collect()))
+    assert got == [(0, 1, 2), (1, 1, 1), (1, 2, 1), (2, 1, 2), (2, 2, 1), (3, 2, 1), (5, 1, 1)]
