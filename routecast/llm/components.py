@@ -7,17 +7,33 @@ from pyspark.sql import functions as F
 
 from routecast.sources.storage import lineage_cut
 
+#: Tasks over which the links of one node are dealt at most.
+PARTS = 64
 
-def _smallest_neighbour(arcs: DataFrame) -> DataFrame:
-    """For every ``a``, the smaller of itself and its smallest ``b``."""
-    return arcs.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
+
+def _with_smallest_neighbour(arcs: DataFrame) -> DataFrame:
+    """``arcs`` with ``low``, the smaller of ``a`` and its smallest ``b``.
+
+    The links of a node are dealt over up to ``PARTS`` tasks. Only the smallest
+    neighbour in each part meets the others, and the result goes back to the
+    parts, so a hub with most of all links needs no task of its own.
+    """
+    arcs = arcs.withColumn("part", F.pmod(F.xxhash64("b"), F.lit(PARTS)).cast("int"))
+    lows = (
+        arcs.groupBy("a", "part")
+        .agg(F.min("b").alias("low"))
+        .groupBy("a")
+        .agg(F.min("low").alias("low"), F.collect_list("part").alias("parts"))
+        .select("a", F.least("a", "low").alias("low"), F.explode("parts").alias("part"))
+    )
+    return arcs.join(lows, ["a", "part"]).select("a", "b", "low")
 
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Hang every larger neighbour of a node on the node's smallest neighbour."""
     arcs = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
     return (
-        arcs.join(_smallest_neighbour(arcs), "a")
+        _with_smallest_neighbour(arcs)
         .where("b > a")
         .select(F.col("b").alias("a"), F.col("low").alias("b"))
         .where("a <> b")
@@ -26,9 +42,9 @@ def _large_star(links: DataFrame) -> DataFrame:
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Hang a node and its smaller neighbours on the smallest of them; links point from large to small."""
-    low = _smallest_neighbour(links)
-    moved = links.join(low, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).where("a <> b")
-    return moved.union(low.select("a", F.col("low").alias("b"))).distinct()
+    known = _with_smallest_neighbour(links)
+    moved = known.select(F.col("b").alias("a"), F.col("low").alias("b")).where("a <> b")
+    return moved.union(known.select("a", F.col("low").alias("b"))).distinct()
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -37,10 +53,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     ``component`` is the smallest node that can be reached. Links may repeat,
     point either way or join a node to itself; those with a null are ignored. The large-star and small-star
     steps alternate until nothing moves; the number of rounds grows with the
-    logarithm of the longest chain. Each round joins the links with the smallest
-    neighbour of their node; those of a hub meet in one task until adaptive
-    execution finds its partition skewed and splits it. Each round is kept in
-    the checkpoint folder, so a lost executor repeats one round at most.
+    logarithm of the longest chain. Each round is kept in the checkpoint folder,
+    so a lost executor repeats one round at most.
     """
     first, second = links.columns[:2]
     links = links.dropna(subset=[first, second]).select(
