@@ -67,6 +67,19 @@ def exceeding_filters(unit: np.ndarray, codes: int, codewords: int, slack: float
     return rows[order], filters[order].astype(np.int32)
 
 
+def codewords_for(rows: int) -> int:
+    """Codewords for groups of up to ``rows`` vectors.
+
+    They grow with the square root of the rows, and the filters with the rows, so
+    that a filter does not fill up with unrelated vectors. From 128 to 1,024
+    codewords, each doubling lets two random vectors meet a third as often, while
+    none of 2,000 random pairs at a cosine of 0.98 is missed. More than 16,384
+    would number more filters than an integer holds.
+    """
+    wanted = 128 * max(1.0, rows / 8000) ** 0.5
+    return min(2 ** int(np.ceil(np.log2(wanted))), 16384)
+
+
 def _usable(vector: Column) -> Column:
     """True for vectors with a direction: no null, no non-finite component, not all zero."""
     bad = F.exists(
@@ -101,7 +114,7 @@ def similar_vectors(
     group_col: str = "label",
     threshold: float = 0.98,
     codes: int = 4,
-    codewords: int = 128,
+    codewords: int | None = None,
     slack: float = 0.03,
     block_rows: int = 2000,
 ) -> DataFrame:
@@ -112,14 +125,14 @@ def similar_vectors(
     itself included) and ``kept`` (it is that smallest one). The cosine of every
     candidate pair is computed in double precision, so no pair below the
     threshold is linked; the defaults miss less than one pair in a thousand at a
-    cosine of 0.98 and fewer above. For billions of vectors raise ``codewords``
-    (filters grow with its square), for lower thresholds ``slack``.
+    cosine of 0.98 and fewer above. ``codewords`` follows the largest group unless
+    it is given; for lower thresholds raise ``slack``.
 
     Equal vectors are compared once and counted with their number. A frequent
     filter is split into pairs of blocks of ``block_rows``. Vectors that are
     null, zero or hold null or non-finite components, rows without a group and
-    vectors of another length link with nothing. Rows that repeat an id count
-    as vectors of their own; a row without an id takes part, but never names a
+    vectors of another length link with nothing. Different vectors under one id
+    are linked each by itself; a row without an id takes part, but never names a
     component of others. Other columns are ignored.
     """
     ship_library(vectors.sparkSession)
@@ -134,6 +147,9 @@ def similar_vectors(
         .agg(F.min("vec").alias("vec"), F.count(F.lit(1)).alias("copies"))
         .withColumn("point", F.monotonically_increasing_id())
     )
+    if codewords is None:
+        largest = distinct.groupBy("label").count().agg(F.max("count")).first()[0]
+        codewords = codewords_for(largest or 0)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

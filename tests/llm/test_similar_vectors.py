@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from routecast.llm.cap_filters import similar_vectors
+from routecast.llm.cap_filters import codewords_for, exceeding_filters, similar_vectors
 
 SCHEMA = "vec_id long, embedding array<float>, label int, links string"
 
@@ -67,3 +67,17 @@ def test_different_vectors_under_one_id_are_counted_apart(spark):
     rows = [(1, near, 0, None), (2, near, 0, None), (3, near, 0, None), (1, far, 0, None), (5, far, 0, None), (2, alone, 0, None), (None, alone, 0, None)]
     got = sorted(((r.vec_id or 0, r.n_links, r.component_id) for r in similar_vectors(spark.createDataFrame(rows, SCHEMA)).collect()))
     assert got == [(0, 1, 2), (1, 1, 1), (1, 2, 1), (2, 1, 2), (2, 2, 1), (3, 2, 1), (5, 1, 1)]
+
+
+@pytest.mark.parametrize("rows", [0, 8_000, 100_000, 500_000])
+def test_larger_tables_get_finer_filters_that_miss_no_pair(rows):
+    codewords = codewords_for(rows)
+    assert codewords**2 >= 2 * rows
+    rng = np.random.default_rng(1)
+    unit = lambda x: x / np.linalg.norm(x, axis=1, keepdims=True)
+    first = unit(rng.normal(size=(300, 64)))
+    aside = rng.normal(size=(300, 64))
+    aside = unit(aside - (first * aside).sum(axis=1, keepdims=True) * first)
+    second = 0.98 * first + np.sqrt(1 - 0.98**2) * aside
+    passed = [set(zip(*map(np.ndarray.tolist, exceeding_filters(x, 4, codewords, 0.03)))) for x in (first, second)]
+    assert {row for row, _ in passed[0] & passed[1]} == set(range(300))
