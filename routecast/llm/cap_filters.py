@@ -197,11 +197,15 @@ def similar_vectors(
                     linked &= own[:, None] != own[None, :]
                 if not linked.any():
                     continue
-                left, right = spanning_links(lambda i, open_: np.flatnonzero(linked[i] & open_), end - start)
-                lists = [held[i].values.to_numpy() for i in range(start, end)]
+                # Most rows of a filter have no link in it, and need no look at their other filters.
+                near = np.flatnonzero(linked.any(axis=1))
+                linked = linked[np.ix_(near, near)]
+                near += start
+                left, right = spanning_links(lambda i, open_: np.flatnonzero(linked[i] & open_), len(near))
+                lists = [held[int(i)].values.to_numpy() for i in near]
                 counted = linked & ~_earlier_common(lists, names[start])
-                here = points[start:end]
-                out.append((here, here, counted @ copies[start:end]))
+                here = points[near]
+                out.append((here, here, counted @ copies[near]))
                 out.append((here[left], here[right], np.zeros(len(left), dtype=np.int64)))
             if out:
                 yield pa.RecordBatch.from_arrays(
