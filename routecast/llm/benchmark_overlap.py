@@ -68,10 +68,13 @@ class SeedIndex:
                     where += [(item, at) for at in range(len(found))]
             merged = np.concatenate(hashes) if hashes else np.empty(0, dtype=np.uint64)
             order = np.argsort(merged, kind="stable")
-            merged = merged[order]
-            seen = np.zeros(1 << 20, dtype=bool)
-            seen[(merged >> np.uint64(44)).astype(np.int64)] = True
-            self.seeds.append((merged, np.array(where, dtype=np.int64).reshape(-1, 2)[order], seen))
+            item, at = np.array(where, dtype=np.int64).reshape(-1, 2)[order].T
+            known, starts, times = np.unique(merged[order], return_index=True, return_counts=True)
+            # The first bits of a hash tell most unknown ones without a search, so they grow with the seeds.
+            cut = np.uint64(64 - min(max(20, len(known).bit_length() + 3), 26))
+            seen = np.zeros(1 << (64 - int(cut)), dtype=bool)
+            seen[(known >> cut).astype(np.int64)] = True
+            self.seeds.append((known, starts, times, (item << 32) + (1 << 31) - at, seen, cut))
 
     def hashes(self, codes: np.ndarray, mask: np.ndarray) -> np.ndarray:
         """The hash of the marked words at every position that the mask fits, from the codes of all words."""
@@ -85,12 +88,14 @@ class SeedIndex:
         """Items and the offsets of their first words in the document for all common hashes, sorted, each pair once."""
         found = [np.empty(0, dtype=np.int64)]
         codes = self.codes[:, ids]
-        for mask, (seeds, where, seen) in zip(self.masks, self.seeds):
+        for mask, (known, starts, times, where, seen, cut) in zip(self.masks, self.seeds):
             hashes = self.hashes(codes, mask)
-            at = np.flatnonzero(seen[(hashes >> np.uint64(44)).astype(np.int64)])
-            low, high = np.searchsorted(seeds, hashes[at], "left"), np.searchsorted(seeds, hashes[at], "right")
-            item, place = where[stretches(low, high - low)].T
-            found.append((item << 32) + (np.repeat(at, high - low) - place + (1 << 31)))
+            at = np.flatnonzero(seen[(hashes >> cut).astype(np.int64)])
+            # A hash above all known ones is compared with the last of them.
+            seed = np.minimum(np.searchsorted(known, hashes[at]), len(known) - 1)
+            same = known[seed] == hashes[at]
+            at, seed = at[same], seed[same]
+            found.append(where[stretches(starts[seed], times[seed])] + np.repeat(at, times[seed]))
         pairs = np.unique(np.concatenate(found))
         return pairs >> 32, (pairs & 0xFFFFFFFF) - (1 << 31)
 
@@ -124,6 +129,14 @@ def words(text: str) -> list[str]:
     return pattern.findall(text.lower())
 
 
+def agreeing_anywhere(ids: np.ndarray, item: np.ndarray, offsets: np.ndarray) -> int:
+    """How many words of an item agree at one of the ``offsets`` at least; no way to shift its parts has more."""
+    agree = np.zeros(len(item), dtype=bool)
+    for part in np.array_split(offsets, 1 + len(offsets) * len(item) // (1 << 20)):
+        agree |= (words_at(ids, part[:, None] + np.arange(len(item))) == item).any(axis=0)
+    return int(agree.sum())
+
+
 def shifted(ids: np.ndarray, item: np.ndarray, offsets: np.ndarray) -> tuple[int, int]:
     """Agreeing words of an item whose parts may lie at different ``offsets`` (sorted), and the place of the first."""
     costs = np.minimum(1 + np.diff(offsets), JUMP)
@@ -152,20 +165,27 @@ def overlaps(text: str, index: SeedIndex, min_words: int, min_coverage: float) -
     items, offsets = index.hits(ids)
     counts = index.agreeing(ids, items, offsets)
     out = []
-    borders = np.flatnonzero(np.diff(items, prepend=-1, append=-1)) if len(items) else []
-    for begin, end in zip(borders[:-1], borders[1:]):
+    if not len(items):
+        return out
+    borders = np.flatnonzero(np.diff(items, prepend=-1, append=-1))
+    sizes = index.sizes[items[borders[:-1]]]
+    enough = np.maximum(np.minimum(min_words, sizes), min_coverage * sizes)
+    # Most items that only share common words are far from enough at all places together.
+    for near in np.flatnonzero(np.add.reduceat(counts, borders[:-1]) >= enough):
+        begin, end, needed = borders[near], borders[near + 1], enough[near]
         item, places, agree = int(items[begin]), offsets[begin:end], counts[begin:end]
         own, size = index.words[item], int(index.sizes[item])
-        needed = max(min(min_words, size), min_coverage * size)
         best = int(np.argmax(agree))
         n, at = int(agree[best]), int(places[best])
         first = at + int(np.argmax(words_at(ids, at + np.arange(size)) == own))
         # Inserted or dropped words shift the rest of a passage, so neighbouring places count together.
-        if n < size and len(places) > 1 and agree.sum() >= needed:
+        if n < size and len(places) > 1:
             windows = np.unique(places // (2 * size))
-            for window in np.unique(np.concatenate([windows - 1, windows])):
-                low, high = np.searchsorted(places, [2 * size * window, 2 * size * (window + 2)])
-                if high - low > 1 and agree[low:high].sum() >= max(needed, n + 1):
+            windows = np.concatenate([windows - 1, windows])
+            ends = np.searchsorted(places, 2 * size * np.stack([windows, windows + 2]))
+            for low, high in sorted(set(zip(*ends.tolist()))):
+                wanted = max(needed, n + 1)
+                if agree[low:high].sum() >= wanted and agreeing_anywhere(ids, own, places[low:high]) >= wanted:
                     n, first = max((n, first), shifted(ids, own, places[low:high]), key=lambda found: found[0])
         if n >= needed:
             out.append((index.ids[item], first, n, size, n / size))

@@ -78,3 +78,14 @@ def test_clean_text_under_the_id_of_a_leaked_one_stays(spark, make_docs, prose):
     kept = without_benchmark(docs, spark.createDataFrame([(7, passage, "x")], ITEMS))
     assert kept.columns == docs.columns
     assert sorted(((r.doc_id or 0, r.text or "") for r in kept.collect())) == sorted([(1, clean), (0, passage), (2, "")])
+
+
+def test_a_large_benchmark_of_common_words_hides_and_adds_nothing():
+    rng = random.Random(3)
+    common = [f"w{i}" for i in range(40)]
+    text = [rng.choice(common) for _ in range(300)]
+    items = [(i, " ".join(rng.choice(common) for _ in range(30))) for i in range(500)]
+    moved = [*text[100:112], "new", *text[112:118], *text[119:130]]
+    items += [(1000, " ".join(text[50:80])), (1001, " ".join(moved)), (1002, " ".join(text[290:]))]
+    found = {item: matched for item, _, matched, _, _ in overlaps(" ".join(text), SeedIndex(items, MASKS, 8), 8, 0.8)}
+    assert found == {1000: 30, 1001: 29, 1002: 10}
