@@ -9,6 +9,7 @@ from routecast.columns import DAY, DEMAND, ORIGIN, ROUTE
 from routecast.functions.calendar import SpecialDays, campaign_flag, holiday_flag
 from routecast.operators.panel import DAYS, history_calendar, with_bounds
 from routecast.operators.quality import RECORD_KEY
+from routecast.sources.storage import lineage_cut
 
 # Borders between frequent and rare, and between steady and uneven demand.
 RARE_INTERVAL = 1.32
@@ -38,29 +39,49 @@ def demand_patterns(totals: DataFrame, bounds: DataFrame) -> DataFrame:
     )
 
 
-def demand_outliers(records: DataFrame, ratio: float = 20.0, min_records: int = 5) -> DataFrame:
-    """Records above ``ratio`` times the median positive demand of their route.
+def median_by_route(counts: DataFrame, min_records: int = 1) -> DataFrame:
+    """(route, ``typical``): each route's median of positive amounts, from ``counts`` of how often each occurs.
 
-    ``records`` holds each cleaned record once, with its key. Routes with fewer
-    than ``min_records`` positive records have no reliable median and are left
-    out. The median is read off the running count of each route's distinct
-    values, so repeated amounts on a busy route are counted before they move.
+    The amounts are first summed up in ranges a hundredth wide, whose number is
+    bounded, and only the range that holds the middle is sorted. So a route with
+    most of all records is not sorted in one task. For an even number of records
+    the middle two are averaged; routes with fewer than ``min_records`` are left out.
     """
-    values = records.where(F.col(DEMAND) > 0).groupBy(*ROUTE, DEMAND).agg(F.count(F.lit(1)).alias("times"))
+    counts = counts.withColumn("range", F.floor(F.log2(DEMAND) * 64))
     route = Window.partitionBy(*ROUTE)
-    counted = values.withColumn("through", F.sum("times").over(route.orderBy(DEMAND))).withColumn(
-        "total", F.sum("times").over(route)
-    )
-    middle = lambda place: F.min(F.when(F.col("through") >= F.expr(place), F.col(DEMAND)))
-    typical = (
-        counted.where(F.col("total") >= min_records)
-        .groupBy(*ROUTE)
-        .agg(((middle("(total + 1) div 2") + middle("total div 2 + 1")) / 2).alias("typical"))
+    ranges = (
+        counts.groupBy(*ROUTE, "range")
+        .agg(F.sum("times").alias("within"))
+        .withColumn("before", F.sum("within").over(route.orderBy("range")) - F.col("within"))
+        .withColumn("total", F.sum("within").over(route))
+        .where(F.col("total") >= min_records)
+        .withColumn("lower", F.expr("(total + 1) div 2"))
+        .withColumn("upper", F.expr("total div 2 + 1"))
+        .where("before < upper and before + within >= lower")
     )
+    in_range = Window.partitionBy(*ROUTE, "range").orderBy(DEMAND)
+    placed = counts.join(ranges, [*ROUTE, "range"]).withColumn("through", F.col("before") + F.sum("times").over(in_range))
+    middle = lambda place: F.min(F.when(F.col("through") >= F.col(place), F.col(DEMAND)))
+    return placed.groupBy(*ROUTE).agg(((middle("lower") + middle("upper")) / 2).alias("typical"))
+
+
+def demand_outliers(records: DataFrame, ratio: float = 20.0, min_records: int = 5) -> DataFrame:
+    """Records above ``ratio`` times the median positive demand of their route.
+
+    ``records`` is the cleaned history with its record keys; copies of a record
+    count once. Routes with fewer than ``min_records`` positive records have no
+    reliable median and are left out. Only the counts of each route's amounts are
+    kept between the two passes over the history, and in the second one copies
+    are looked for among the outliers alone.
+    """
+    once = records.where(F.col(DEMAND) > 0).select(RECORD_KEY, *ROUTE, DEMAND).distinct()
+    counts = lineage_cut(once.groupBy(*ROUTE, DEMAND).agg(F.count(F.lit(1)).alias("times")))
     return (
-        records.join(typical, list(ROUTE))
+        records.where(F.col(DEMAND) > 0)
+        .join(median_by_route(counts, min_records), list(ROUTE))
         .where(F.col(DEMAND) > ratio * F.col("typical"))
         .select(RECORD_KEY, *ROUTE, DAY, DEMAND, "typical")
+        .distinct()
     )
 
 

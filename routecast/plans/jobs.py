@@ -56,7 +56,7 @@ HISTORY_SPECIAL_DAYS = SpecialDays(
 )
 # Version of the stream queries' shape; a new shape starts new checkpoints
 # instead of resuming state written by an incompatible one.
-STREAM_LAYOUT = 2
+STREAM_LAYOUT = 3
 
 
 def history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -631,9 +631,7 @@ def demand_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def demand_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records whose demand is implausibly high for their route."""
-    raw = _raw(spark, data_dir)
-    raw = quality.one_row_per_record(raw.select(*raw.columns[:4], quality.RECORD_KEY))
-    return diagnosis.demand_outliers(lineage_cut(clean_history(raw, keep=[quality.RECORD_KEY])))
+    return diagnosis.demand_outliers(clean_history(_raw(spark, data_dir), keep=[quality.RECORD_KEY]))
 
 
 def special_day_effects(

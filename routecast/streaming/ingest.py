@@ -12,7 +12,7 @@ Two jobs:
   and the defective records (one row per record) to a quarantine table,
   both through Spark's exactly-once file sink.
 * :func:`maintain_daily_totals` keeps route-day demand totals in a state
-  store and appends the changed route-days to a totals table after every
+  store and upserts the changed route-days into a totals table after every
   micro-batch.
 """
 
@@ -25,10 +25,12 @@ from pyspark.sql.streaming import StreamingQuery
 from routecast.columns import DAY, DEMAND, ROUTE
 from routecast.operators.quality import RECORD_KEY, defect_reason
 from routecast.sources.history import bound_first, clean_history
+from routecast.sources.storage import latest_version, new_version, write_table
 
 RECORDS = "records"
 BATCH = "batch"
 KEYS = [*ROUTE, DAY]
+TOTALS = f"{', '.join(f'{name} string' for name in ROUTE)}, {DAY} date, {DEMAND} double, {RECORDS} long, {BATCH} long"
 
 
 def _is_file(spark: SparkSession, path: str) -> bool:
@@ -106,16 +108,36 @@ def ingest_history(
     return queries
 
 
+def _rows(spark: SparkSession, table: str) -> DataFrame:
+    """The latest merged totals with the changes of later batches; older changes are not read."""
+    changes = spark.read.schema(TOTALS).parquet(f"{table}/changes")
+    version = latest_version(spark, f"{table}/merged")
+    if version is None:
+        return changes
+    merged = spark.read.schema(TOTALS).parquet(version)
+    through = merged.agg(F.max(BATCH)).first()[0]
+    return merged.unionByName(changes.where(F.col(BATCH) > F.lit(through)))
+
+
+def _newest(rows: DataFrame) -> DataFrame:
+    newest = F.max_by(F.struct(DEMAND, RECORDS, BATCH), BATCH).alias("newest")
+    return rows.groupBy(*KEYS).agg(newest).select(*KEYS, "newest.*")
+
+
 def read_daily_totals(spark: SparkSession, table: str) -> DataFrame:
     """The current route-day totals of a table kept by :func:`maintain_daily_totals`."""
-    newest = F.max_by(F.struct(DEMAND, RECORDS), BATCH).alias("newest")
-    return spark.read.parquet(table).groupBy(*KEYS).agg(newest).select(*KEYS, "newest.*")
+    return _newest(_rows(spark, table)).drop(BATCH)
 
 
-def _append(table: str):
+def _upsert(table: str, merge_every: int):
     def write_batch(changed: DataFrame, batch_id: int) -> None:
         # A replayed batch has the same totals again, so its repeated rows change nothing.
-        changed.withColumn(BATCH, F.lit(batch_id).cast("long")).write.mode("append").parquet(table)
+        changes = changed.withColumn(BATCH, F.lit(batch_id).cast("long"))
+        changes.write.mode("append").partitionBy(BATCH).parquet(f"{table}/changes")
+        if (batch_id + 1) % merge_every == 0:
+            merged = _newest(_rows(changed.sparkSession, table))
+            if not merged.isEmpty():
+                write_table(merged, new_version(f"{table}/merged"))
 
     return write_batch
 
@@ -127,20 +149,24 @@ def maintain_daily_totals(
     checkpoint: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
+    merge_every: int = 50,
 ) -> StreamingQuery:
     """Keep per route-day demand totals of the cleaned stream, upserted each batch.
 
     Dated clean rows are summed per route and day in the state store (no
     watermark, so arbitrarily late rows still count). Each micro-batch emits
     only the route-days it changed, with their running totals and the number of
-    the batch; :func:`read_daily_totals` takes the newest row of each.
+    the batch; :func:`read_daily_totals` takes the newest row of each. After
+    every ``merge_every`` batches the changes are merged into one row per
+    route-day, so that readers need not go through the whole past. Merged changes
+    and earlier merged versions are no longer read and may be removed.
     """
     clean = clean_history(read_arrivals(spark, source, max_files_per_trigger)).where(F.col(DAY).isNotNull())
     totals = clean.groupBy(*KEYS).agg(F.sum(DEMAND).alias(DEMAND), F.count(F.lit(1)).alias(RECORDS))
     writer = (
         totals.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(_append(table))
+        .foreachBatch(_upsert(table, merge_every))
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     query = writer.start()

@@ -209,3 +209,28 @@ def test_nowcast_without_settled_days_estimates_nothing(spark):
     rows = nowcast.demand_nowcast(records).collect()
     assert len(rows) == 28 and all(r.estimated is None for r in rows)
     assert {r.known for r in rows if r.day == FIRST} == {3.0}
+
+
+# ---------------------------------------------------------------- implausible records
+
+
+def test_outliers_are_measured_against_the_median_of_each_route(spark):
+    rng = random.Random(4)
+    records, key = [], itertools.count(1)
+    for i in range(40):
+        amounts = [rng.choice([5.0, 5.01, 5.02, 80.0, 0.0, -500.0, rng.lognormvariate(1, 4)]) for _ in range(rng.randint(1, 60))]
+        records += [(next(key), "A", f"R{i}", FIRST if rng.random() < 0.9 else None, a) for a in amounts]
+    # Four positive records are too few, and a fifth only counts if it is no copy.
+    records += [(next(key), "A", "few", FIRST, a) for a in (1.0, 1.0, 1.0, 900.0)] + [(next(key), "A", "silent", FIRST, 0.0)]
+    expected = set()
+    for route in {r[2] for r in records}:
+        own = [r for r in records if r[2] == route]
+        positive = [r[4] for r in own if r[4] > 0]
+        if len(positive) >= 5:
+            expected |= {(*r, float(np.median(positive))) for r in own if r[4] > 20 * np.median(positive)}
+    copies = records + [r for r in records if rng.random() < 0.5] + records[-2:] * 9
+    found = diagnosis.demand_outliers(spark.createDataFrame(copies, f"record_id long, {HISTORY}")).collect()
+    assert len(expected) > 20 and len(found) == len(expected)
+    assert {tuple(r) for r in found} == expected
+    empty = spark.createDataFrame([], f"record_id long, {HISTORY}")
+    assert diagnosis.demand_outliers(empty).count() == 0

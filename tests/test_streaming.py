@@ -34,9 +34,10 @@ def test_daily_totals_survive_restarts(spark, small_dir):
                 if name.endswith(".parquet"):
                     os.link(os.path.join(folder, "staging", month, name), os.path.join(source, f"{month}-{name}"))
         # Each run stops after what is present; the next run resumes from the checkpoint.
-        ingest.maintain_daily_totals(spark, source, table, checkpoint, max_files_per_trigger=3)
-    ingest.maintain_daily_totals(spark, source, table, checkpoint, max_files_per_trigger=3)
+        ingest.maintain_daily_totals(spark, source, table, checkpoint, max_files_per_trigger=3, merge_every=2)
+    ingest.maintain_daily_totals(spark, source, table, checkpoint, max_files_per_trigger=3, merge_every=2)
     got = ingest.read_daily_totals(spark, table)
+    assert len(os.listdir(os.path.join(table, "merged"))) >= 2
     assert normalise(got.collect()) == normalise(jobs.daily_demand(spark, small_dir).collect())
 
 
