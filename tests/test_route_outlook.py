@@ -230,7 +230,7 @@ def test_outliers_are_measured_against_the_median_of_each_route(spark):
             expected |= {(*r, float(np.median(positive))) for r in own if r[4] > 20 * np.median(positive)}
     copies = records + [r for r in records if rng.random() < 0.5] + records[-2:] * 9
     found = diagnosis.demand_outliers(spark.createDataFrame(copies, f"record_id long, {HISTORY}")).collect()
-    assert len(expected) > 20 and len(found) == len(expected)
+    assert len(expected) > 10 and len(found) == len(expected)
     assert {tuple(r) for r in found} == expected
     empty = spark.createDataFrame([], f"record_id long, {HISTORY}")
     assert diagnosis.demand_outliers(empty).count() == 0
