@@ -24,6 +24,9 @@ from routecast.llm.components import connected_components
 from routecast.session import ship_library
 from routecast.sources.storage import lineage_cut
 
+#: Runs of up to this many vectors give all their linked pairs, longer ones only as many as connect them.
+SHORT_RUN = 32
+
 
 @lru_cache(maxsize=8)
 def product_codes(width: int, codes: int, codewords: int) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -93,9 +96,14 @@ def _unit(column: pa.Array | pa.ChunkedArray, start: int, end: int) -> np.ndarra
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
     flat = column.slice(start, end - start).flatten().to_numpy(zero_copy_only=False)
-    vectors = flat.astype(np.float64).reshape(end - start, -1)
-    vectors = vectors / np.abs(vectors).max(axis=1, keepdims=True)
-    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    return _scaled(flat.reshape(end - start, -1))
+
+
+def _scaled(vectors: np.ndarray) -> np.ndarray:
+    """The vectors along the last axis in double precision and with length 1."""
+    vectors = vectors.astype(np.float64)
+    vectors /= np.abs(vectors).max(axis=-1, keepdims=True)
+    return vectors / np.linalg.norm(vectors, axis=-1, keepdims=True)
 
 
 def _earlier_common(filters: list[np.ndarray], this: int) -> np.ndarray:
@@ -107,6 +115,41 @@ def _earlier_common(filters: list[np.ndarray], this: int) -> np.ndarray:
     return table @ table.T > 0
 
 
+def short_run_links(
+    vectors: pa.ListArray, filters: pa.ListArray, names: np.ndarray, starts: np.ndarray, ends: np.ndarray, threshold: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """Linked pairs of rows in runs of few rows, each pair in the run of its smallest common filter only.
+
+    Most filters hold a handful of vectors, so all runs of one length are multiplied at once.
+    """
+    values, at = vectors.values.to_numpy(zero_copy_only=False), vectors.offsets.to_numpy()
+    sizes, widths = ends - starts, np.diff(at)[starts]
+    left, right = [np.empty(0, dtype=np.int64)], [np.empty(0, dtype=np.int64)]
+    for size, width in np.unique(np.stack([sizes, widths]), axis=1).T:
+        runs = starts[(sizes == size) & (widths == width)]
+        for part in np.array_split(runs, 1 + (len(runs) * int(size * width) >> 20)):
+            rows = part[:, None] + np.arange(size)
+            unit = _scaled(values[at[rows][..., None] + np.arange(width)])
+            run, i, j = np.nonzero(np.triu(unit @ unit.transpose(0, 2, 1) >= threshold, 1))
+            left.append(rows[run, i])
+            right.append(rows[run, j])
+    left, right = np.concatenate(left), np.concatenate(right)
+    held, begin = filters.values.to_numpy(), filters.offsets.to_numpy().astype(np.int64)
+
+    def earlier(rows: np.ndarray) -> np.ndarray:
+        """(pair, filter) as one number for every filter of a row below that of its run."""
+        counts = begin[rows + 1] - begin[rows]
+        pair = np.repeat(np.arange(len(rows)), counts)
+        found = held[np.arange(counts.sum()) + np.repeat(begin[rows] - (np.cumsum(counts) - counts), counts)]
+        below = found < names[rows][pair]
+        return (pair[below] << 32) + found[below]
+
+    both = np.sort(np.concatenate([earlier(left), earlier(right)]))
+    first = np.ones(len(left), dtype=bool)
+    first[both[1:][both[1:] == both[:-1]] >> 32] = False
+    return left[first], right[first]
+
+
 def similar_vectors(
     vectors: DataFrame,
     id_col: str = "vec_id",
@@ -187,8 +230,16 @@ def similar_vectors(
             names, blocks = table.column("filter").to_numpy(), table.column(BLOCK).to_numpy()
             across = table.column(PART_A).to_numpy() != table.column(PART_B).to_numpy()
             held = table.column("filters").combine_chunks()
-            out: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
-            for start, end in zip(starts, ends):
+            short = (ends - starts <= SHORT_RUN) & ~across[starts]
+            left, right = short_run_links(
+                table.column("vector").combine_chunks(), held, names, starts[short], ends[short], threshold
+            )
+            out: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = [
+                (points[left], points[left], copies[right]),
+                (points[right], points[right], copies[left]),
+                (points[left], points[right], np.zeros(len(left), dtype=np.int64)),
+            ]
+            for start, end in zip(starts[~short], ends[~short]):
                 unit = _unit(table.column("vector"), start, end)
                 linked = unit @ unit.T >= threshold
                 np.fill_diagonal(linked, False)
@@ -207,10 +258,9 @@ def similar_vectors(
                 here = points[near]
                 out.append((here, here, counted @ copies[near]))
                 out.append((here[left], here[right], np.zeros(len(left), dtype=np.int64)))
-            if out:
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(x)) for x in zip(*out)], names=["a", "b", "links"]
-                )
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.concatenate(x)) for x in zip(*out)], names=["a", "b", "links"]
+            )
 
     found = lineage_cut(
         deal_blocks(candidates, keys, "point", block_rows)
