@@ -184,9 +184,10 @@ def find_secrets(docs: DataFrame, text_col: str = "text", scope_chars: int = 400
     found = found.select(
         "*", F.concat("assign", "access", "hex").alias("strong"), F.concat("access", "login").alias("identifiers")
     )
+    # Texts that hold no complement at all are not searched for weak parts; a random value is a secret too.
     for kind, pattern, near in (
         ("value", VALUE, F.size("identifiers") > 0),
-        ("endpoint", ENDPOINT, (F.size("identifiers") > 0) & (F.size("strong") > 0)),
+        ("endpoint", ENDPOINT, (F.size("identifiers") > 0) & (F.size(F.concat("assign", "hex", "value")) > 0)),
     ):
         found = found.select("*", F.when(near, every_match(pattern)).otherwise(F.array().cast("array<string>")).alias(f"{kind}_found"))
         found = found.select("*", _starts(F.col("text"), pattern, F.col(f"{kind}_found")).alias(f"{kind}_starts"))

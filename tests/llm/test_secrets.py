@@ -53,6 +53,23 @@ def test_weak_parts_need_their_complement(make_docs):
     }
 
 
+def test_endpoint_is_linked_to_a_login_with_a_random_value(make_docs):
+    """A made-up login whose secret is a bare random value, without any part that is telling by itself."""
+    value = "Zx9" + "aB3dE5fG7h" * 4
+    docs = make_docs([
+        (1, f"https://db.example.com/x user: annabel {value}"),
+        (2, f"{value} 10.0.0.1 login: annabel"),
+        (3, f"{value} login: annabel {' lorem' * 100} 10.0.0.1"),
+        (4, "login: annabel 10.0.0.1"),
+    ])
+    rows = find_secrets(docs).collect()
+    assert {r.row.doc_id: [KINDS[s.kind] for s in r.spans] for r in rows} == {
+        1: ["endpoint", "login", "value"], 2: ["value", "endpoint", "login"], 3: ["value", "login"], 4: [],
+    }
+    for r in rows:
+        assert [tuple(s) for s in r.spans] == all_spans(r.text, 400)
+
+
 def test_parts_are_linked_by_their_distance_wherever_they_stand(make_docs):
     access, value = "AKIA" + "ABCDEFGH12345678", "Zx9" + "aB3dE5fG7h" * 4
     docs, expected_kinds = [], {}
@@ -89,8 +106,7 @@ def all_spans(text, scope):
     near = lambda *places: max(places) - min(places) <= scope
     kept = [x for x in weak[3] if any(near(x[0], s) for s in secrets)]
     kept += [x for x in weak[4] if any(near(x[0], i) for i in identifiers)]
-    if base:
-        kept += [x for x in weak[5] if any(near(x[0], i, s) for i in identifiers for s in secrets)]
+    kept += [x for x in weak[5] if any(near(x[0], i, s) for i in identifiers for s in secrets)]
     return sorted(base + kept)
 
 
