@@ -8,7 +8,8 @@ A route's value turns out to be its own forecast less one correction for each of
 the three sums it belongs to, cut off at zero. So the unknowns are one number
 for every hub and pair of regions, as in fitting a model: they are kept on the
 driver and improved by a quasi-Newton method, while each step's sums over all
-routes are taken by Spark. The forecasts repeat every week, so the seven
+routes are taken by Spark. How many routes each hub has in each pair of regions
+tells how the corrections act on each other, so few steps are needed. The forecasts repeat every week, so the seven
 weekdays are solved together.
 """
 
@@ -44,73 +45,134 @@ def _weekly_forecast(totals: DataFrame, bounds: DataFrame) -> DataFrame:
     return route_statistics(totals, bounds).select(*ROUTE, values.alias("base"))
 
 
+def _add_up(places: np.ndarray, rows: np.ndarray, n: int) -> np.ndarray:
+    """The sums of the rows that belong to each of ``n`` places."""
+    width = rows.shape[1]
+    cells = (places[:, None] * width + np.arange(width)).ravel()
+    return np.bincount(cells, weights=rows.ravel(), minlength=n * width).reshape(n, width)
+
+
+def _dot(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    return (a * b).sum(axis=0)
+
+
+def _ratio(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """``a / b``, and zero where ``b`` is not above zero."""
+    return np.divide(a, b, out=np.zeros_like(a), where=b > 0)
+
+
+class Network:
+    """How the sums answer to the corrections, from the number of routes of each hub in each pair of regions.
+
+    Which origins share a route with which destinations is not known here: the
+    routes of a pair of regions are taken as spread evenly over its hubs. That
+    is close enough to reach the solution in few steps.
+    """
+
+    def __init__(self, sides: list[tuple[np.ndarray, np.ndarray, np.ndarray]], n: int):
+        # (hubs, pairs, routes) of the origins and of the destinations.
+        self.sides, self.n = sides, n
+        self.in_pairs = _add_up(sides[0][1], sides[0][2], n)
+        self.counts = self.in_pairs + sum(_add_up(hubs, routes, n) for hubs, _, routes in sides)
+
+    def answer(self, x: np.ndarray) -> np.ndarray:
+        """How far the sums and their corrections come apart when the corrections grow by ``x``."""
+        totals = [_add_up(pairs, routes * x[hubs], self.n) for hubs, pairs, routes in self.sides]
+        out = x + self.in_pairs * x + totals[0] + totals[1]
+        for (hubs, pairs, routes), others in zip(self.sides, reversed(totals)):
+            shared = x + _ratio(others, self.in_pairs)
+            out += _add_up(hubs, routes * (x[hubs] + shared[pairs]), self.n)
+        return out
+
+    def solve(self, wanted: np.ndarray) -> np.ndarray:
+        """The corrections that are answered by ``wanted``, by conjugate gradients."""
+        x, rest = np.zeros_like(wanted), wanted.copy()
+        way = scaled = rest / (1 + self.counts)
+        size = first = _dot(rest, scaled)
+        for _ in range(STEPS):
+            if (size <= 1e-16 * first).all():
+                break
+            answer = self.answer(way)
+            length = _ratio(size, _dot(way, answer))
+            x, rest = x + length * way, rest - length * answer
+            scaled = rest / (1 + self.counts)
+            size, before = _dot(rest, scaled), size
+            way = scaled + _ratio(size, before) * way
+        return x
+
+
 class _Routes:
     """The routes with their own forecasts and the places of the three sums that each belongs to."""
 
     def __init__(self, routes: DataFrame, ids: np.ndarray):
         self.routes, self.ids = routes, ids
 
-    def sums(self, corrections: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Totals and numbers of the routes above zero in every sum, and the squares over all routes."""
+    def sums(self, corrections: np.ndarray) -> tuple[np.ndarray, Network, np.ndarray]:
+        """Totals of every sum, the network of the routes above zero, and the squares over all routes.
+
+        The routes are added up for each hub and pair of regions; the sums follow from those.
+        """
         ids, n = self.ids, len(self.ids)
         names = [f"v{i}" for i in range(2 * WEEKDAYS)]
 
         def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            found, squares = np.zeros((n, 2 * WEEKDAYS)), np.zeros(2 * WEEKDAYS)
             for batch in batches:
                 base = batch.column("base").flatten().to_numpy().reshape(-1, WEEKDAYS)
-                places = [np.searchsorted(ids, batch.column(name).to_numpy()) for name in ("a", "b", "c")]
-                values = np.maximum(base - sum(corrections[p] for p in places), 0)
-                squares[:WEEKDAYS] += (values**2).sum(axis=0)
+                a, b, c = (np.searchsorted(ids, batch.column(name).to_numpy()) for name in ("a", "b", "c"))
+                values = np.maximum(base - corrections[a] - corrections[b] - corrections[c], 0)
+                places, where = np.unique(np.concatenate([a * n + c, (n + b) * n + c]), return_inverse=True)
                 both = np.hstack([values, values > 0])
-                for place in places:
-                    np.add.at(found, place, both)
-            used = np.flatnonzero(found[:, WEEKDAYS:].any(axis=1))
-            rows = np.vstack([found[used], squares])
-            yield pa.RecordBatch.from_arrays([pa.array(np.append(used, n)), *map(pa.array, rows.T.copy())], names=["place", *names])
+                squares = np.append((values**2).sum(axis=0), np.zeros(WEEKDAYS))
+                rows = np.vstack([_add_up(where, np.vstack([both, both]), len(places)), squares])
+                yield pa.RecordBatch.from_arrays([pa.array(np.append(places, -1)), *map(pa.array, rows.T.copy())], names=["place", *names])
 
         schema = "place long, " + ", ".join(f"{name} double" for name in names)
-        totals = np.zeros((n + 1, 2 * WEEKDAYS))
-        for place, *values in self.routes.mapInArrow(add, schema).groupBy("place").agg(*[F.sum(name) for name in names]).collect():
-            totals[place] = values
-        return totals[:n, :WEEKDAYS], totals[:n, WEEKDAYS:], totals[n, :WEEKDAYS]
+        added = self.routes.mapInArrow(add, schema).groupBy("place").agg(*[F.sum(name).alias(name) for name in names]).toArrow()
+        place = added.column("place").to_numpy()
+        rows = np.column_stack([added.column(name).to_numpy() for name in names])
+        totals, sides = np.zeros((n, WEEKDAYS)), []
+        for side in (0, 1):
+            mine = (place >= 0) & (place // (n * n) == side)
+            hubs, pairs = place[mine] // n % n, place[mine] % n
+            totals += _add_up(hubs, rows[mine, :WEEKDAYS], n)
+            sides.append((hubs, pairs, rows[mine, WEEKDAYS:]))
+            if side == 0:
+                totals += _add_up(pairs, rows[mine, :WEEKDAYS], n)
+        return totals, Network(sides, n), rows[place < 0, :WEEKDAYS].sum(axis=0)
 
 
 def solve_corrections(routes: _Routes, base: np.ndarray, tolerance: float = TOLERANCE) -> np.ndarray:
     """The correction of every sum and weekday, with which the sums miss their own forecasts by just as much."""
-    dot = lambda a, b: (a * b).sum(axis=0)
-
-    def look(corrections: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        totals, counts, squares = routes.sums(corrections)
-        value = squares / 2 + dot(corrections, corrections) / 2 + dot(corrections, base)
-        return value, corrections + base - totals, counts
+    def look(corrections: np.ndarray) -> tuple[np.ndarray, np.ndarray, Network]:
+        totals, network, squares = routes.sums(corrections)
+        value = squares / 2 + _dot(corrections, corrections) / 2 + _dot(corrections, base)
+        return value, corrections + base - totals, network
 
     here = np.zeros_like(base)
-    value, slope, counts = look(here)
+    value, slope, network = look(here)
     moves: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
     for _ in range(STEPS):
-        open_ = np.sqrt(dot(slope, slope)) > tolerance
+        open_ = np.sqrt(_dot(slope, slope)) > tolerance
         if not open_.any():
             return here
         way, shares = slope.copy(), []
         for moved, bent, weight in reversed(moves):
-            shares.append(weight * dot(moved, way))
+            shares.append(weight * _dot(moved, way))
             way -= shares[-1] * bent
-        way /= 1 + counts
+        way = network.solve(way)
         for (moved, bent, weight), share in zip(moves, reversed(shares)):
-            way += moved * (share - weight * dot(bent, way))
+            way += moved * (share - weight * _dot(bent, way))
         way *= -1.0 * open_
         length = np.ones(WEEKDAYS)
         while True:
-            new_value, new_slope, counts = look(here + length * way)
+            new_value, new_slope, network = look(here + length * way)
             # Near the solution only rounding is left of the gain.
-            allowed = value + 1e-4 * length * dot(slope, way) + 1e-12 * np.abs(value)
+            allowed = value + 1e-4 * length * _dot(slope, way) + 1e-12 * np.abs(value)
             if (new_value <= allowed).all() or length.min() < 1e-6:
                 break
             length = np.where(new_value <= allowed, length, length / 2)
         moved, bent = length * way, new_slope - slope
-        bend = dot(moved, bent)
-        moves = [*moves[1 - MEMORY :], (moved, bent, np.divide(1.0, bend, out=np.zeros(WEEKDAYS), where=bend > 0))]
+        moves = [*moves[1 - MEMORY :], (moved, bent, _ratio(np.ones(WEEKDAYS), _dot(moved, bent)))]
         here, value, slope = here + moved, new_value, new_slope
     raise RuntimeError(f"the forecasts were not reconciled within {STEPS} steps")
 

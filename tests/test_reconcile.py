@@ -7,7 +7,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from routecast.operators import panel
+from routecast.operators import panel, reconcile
 from routecast.operators.reconcile import reconciled_forecasts
 
 FIRST, DAYS = dt.date(2026, 3, 2), 70
@@ -88,3 +88,31 @@ def test_returned_rows_add_up(network):
     for r in rows:
         if r.level in ("origin", "destination"):
             assert r.forecast == pytest.approx(routes[r.level, r.origin, r.destination, r.day], abs=1e-9)
+
+
+def test_few_looks_at_the_routes_reconcile_many_hubs():
+    """Made-up forecasts of 60 origins and 60 destinations in 3 regions each, added up without Spark."""
+    rng = np.random.default_rng(3)
+    routes = np.array([(o, 60 + d, 120 + o % 3 * 3 + d % 3) for o in range(60) for d in range(60) if rng.random() < 0.5])
+    own, n, looks = rng.gamma(0.3, 200, (len(routes), 7)), 129, []
+    wanted = np.zeros((n, 7))
+    np.add.at(wanted, routes.ravel(), np.repeat(own, 3, axis=0))
+    wanted *= rng.uniform(0.7, 1.2, wanted.shape)
+
+    class Plain:
+        def sums(self, corrections):
+            looks.append(corrections)
+            values = np.maximum(own - corrections[routes].sum(axis=1), 0)
+            totals, sides = np.zeros((n, 7)), []
+            np.add.at(totals, routes.ravel(), np.repeat(values, 3, axis=0))
+            for side in (0, 1):
+                places, where = np.unique(routes[:, side] * n + routes[:, 2], return_inverse=True)
+                counts = np.zeros((len(places), 7))
+                np.add.at(counts, where, values > 0)
+                sides.append((places // n, places % n, counts))
+            return totals, reconcile.Network(sides, n), (values**2).sum(axis=0)
+
+    corrections = reconcile.solve_corrections(Plain(), wanted)
+    totals = Plain().sums(corrections)[0]
+    assert np.abs(corrections + wanted - totals).max() <= reconcile.TOLERANCE
+    assert len(looks) <= 30
