@@ -1,12 +1,14 @@
 """The boosted-model jobs on the smoke data, with a small tree count for speed."""
 
 import datetime as dt
+import random
 import time
 
 import pytest
 from pyspark.sql import functions as F
 
-from routecast.operators import champion
+from routecast.columns import MODEL_FEATURES
+from routecast.operators import champion, model
 from routecast.plans import jobs
 from routecast.sources.storage import output_path, read_published
 
@@ -124,3 +126,23 @@ def test_short_history_is_refused(spark, tmp_path):
     spark.createDataFrame(rows, "a string, b string, c timestamp_ntz, d string").write.parquet(str(tmp_path / "desi_records.parquet"))
     with pytest.raises(ValueError, match="at least 43 history days"):
         jobs.champion_forecast(spark, str(tmp_path), trees=2)
+
+
+def test_rows_in_equal_ranges_train_the_same_trees(spark):
+    """Made-up rows of a few routes: joined by range they are fewer, keep their weight and demand, and give equal trees."""
+    rng = random.Random(4)
+    rows = [
+        (*[float(rng.choice([0, 0, rng.randint(1, 900)])) for _ in range(6)], *[rng.randint(1, 2)] * 3, *[0] * 5, rng.random() * 100, i % 2, 1.0 + i % 3)
+        for i in range(3000)
+    ]
+    rows = [(float(r[0] > 0), *[0.0] * 4, *r[5:]) for r in rows]
+    names = [*MODEL_FEATURES, "demand", model.GROUP, model.WEIGHT]
+    frame = spark.createDataFrame(rows, names).persist()
+    ranged = model.value_ranges(frame).transform(frame).persist()
+    joined = model.join_equal_ranges(ranged).persist()
+    assert joined.count() < 300
+    total = lambda df: df.agg(F.sum(model.WEIGHT), F.sum(F.col("demand") * F.col(model.WEIGHT))).first()
+    assert tuple(total(joined)) == pytest.approx(tuple(total(frame)))
+    plain, short = (model.demand_model(trees=3, subsample=1.0).fit(df).transform(ranged) for df in (ranged, joined))
+    predicted = [[r.prediction for r in df.select("prediction").collect()] for df in (plain, short)]
+    assert len(set(predicted[0])) > 20 and predicted[1] == pytest.approx(predicted[0])
